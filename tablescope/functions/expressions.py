@@ -82,7 +82,7 @@ def round_half_even(x: Column, digits: int) -> Column:
     ``format_number`` with a plain pattern rounds the exact binary value.
     """
     pattern = "0." + "0" * digits if digits > 0 else "0"
-    return F.format_number(x, pattern).try_cast("double")
+    return F.call_function("format_number", x, F.lit(pattern)).try_cast("double")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2, scale: float = 100.0) -> Column:

@@ -23,9 +23,9 @@ def run_log_profile(spark: SparkSession, folder: str) -> DataFrame:
 def _profile_sql(table: str, columns: list[tuple[str, str, bool]]) -> str:
     parts = []
     for i, (name, dtype, numeric) in enumerate(columns, start=1):
-        rng = (f"CAST(MIN({name}) AS DOUBLE), CAST(MAX({name}) AS DOUBLE), "
-               f"CAST(SUM(CAST({name} AS DECIMAL(38,10))) AS DOUBLE) / COUNT({name})"
-               if numeric else "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE")
+        rng = (f"CAST(MIN({name}) AS DOUBLE) AS min, CAST(MAX({name}) AS DOUBLE) AS max, "
+               f"CAST(SUM(CAST({name} AS DECIMAL(38,10))) AS DOUBLE) / COUNT({name}) AS mean"
+               if numeric else "NULL::DOUBLE AS min, NULL::DOUBLE AS max, NULL::DOUBLE AS mean")
         parts.append(
             f"SELECT {i} AS position, '{name}' AS column_name, '{dtype}' AS dtype, COUNT(*) AS num_rows, "
             f"{len(columns)} AS num_columns, COUNT(DISTINCT {name}) + CAST(COUNT(*) > COUNT({name}) AS BIGINT) AS n_distinct, "
@@ -62,7 +62,8 @@ def _range_sql(table: str, cols: list[tuple[int, str]]) -> str:
         f"WHEN MAX(CAST({c} AS DOUBLE)) = 'inf'::DOUBLE AND MIN(CAST({c} AS DOUBLE)) = '-inf'::DOUBLE THEN 'NaN'::DOUBLE "
         f"WHEN MAX(CAST({c} AS DOUBLE)) = 'inf'::DOUBLE THEN 'inf'::DOUBLE "
         f"WHEN MIN(CAST({c} AS DOUBLE)) = '-inf'::DOUBLE THEN '-inf'::DOUBLE "
-        f"ELSE CAST(SUM(CAST({c} AS DECIMAL(38,10))) AS DOUBLE) / COUNT({c}) END AS mean FROM {table}"
+        f"ELSE CAST(SUM(CAST(CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN {c} END AS DECIMAL(38,10))) AS DOUBLE) "
+        f"/ COUNT({c}) END AS mean FROM {table}"
         for p, c in cols
     )
 
