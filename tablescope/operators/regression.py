@@ -15,6 +15,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from tablescope.functions import exact_mean
 
 from tablescope.operators.prepare import assemble_features
 from tablescope.operators.schema import NUMERIC, columns_by_role
@@ -26,6 +29,14 @@ class RegressionFit:
     feature_columns: list[str]
     model: LinearRegressionModel
     training: DataFrame
+    offsets: list[float]
+
+    def coefficients(self) -> list[float]:
+        return [float(x) for x in self.model.coefficients.toArray()]
+
+    def intercept(self) -> float:
+        """Intercept in the original units: the fit was made on features shifted by their means."""
+        return float(self.model.intercept) - sum(c * o for c, o in zip(self.coefficients(), self.offsets))
 
 
 def default_columns(df: DataFrame) -> tuple[list[str], str]:
@@ -40,22 +51,27 @@ def fit_regression(df: DataFrame, feature_columns: Sequence[str] | None = None,
     """Fit ordinary least squares with an intercept on all complete, finite rows."""
     if feature_columns is None or label_column is None:
         feature_columns, label_column = default_columns(df)
-    rows = assemble_features(df, feature_columns, label_column).select(
-        array_to_vector("features").alias("features"), "label"
-    )
+    assembled = assemble_features(df, feature_columns, label_column)
+    # Features are shifted by their exact means before the fit. The normal
+    # equations are accumulated as sums of squares, which lose every digit of
+    # an identifier-like column (large values, small spread) unless centred.
+    k = len(feature_columns)
+    means = assembled.agg(*[exact_mean(F.col("features")[i], DoubleType()).alias(f"m{i}") for i in range(k)]).first()
+    offsets = [float(means[f"m{i}"] or 0.0) for i in range(k)]
+    shifted = F.array(*[F.col("features")[i] - F.lit(offsets[i]) for i in range(k)])
+    rows = assembled.select(array_to_vector(shifted).alias("features"), "label")
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
                           fitIntercept=True, solver="normal")
     model = lr.fit(rows)
-    return RegressionFit(label_column, list(feature_columns), model, rows)
+    return RegressionFit(label_column, list(feature_columns), model, rows, offsets)
 
 
 def regression_fit(df: DataFrame, feature_columns: Sequence[str] | None = None, label_column: str | None = None,
                    fit: RegressionFit | None = None) -> DataFrame:
     """One row per term: each feature in order, then ``intercept``, with its coefficient."""
     fit = fit or fit_regression(df, feature_columns, label_column)
-    coefs = [float(x) for x in fit.model.coefficients.toArray()]
-    rows = [(fit.label_column, name, c) for name, c in zip(fit.feature_columns, coefs)]
-    rows.append((fit.label_column, "intercept", float(fit.model.intercept)))
+    rows = [(fit.label_column, name, c) for name, c in zip(fit.feature_columns, fit.coefficients())]
+    rows.append((fit.label_column, "intercept", fit.intercept()))
     return df.sparkSession.createDataFrame(rows, "label_column string, term string, coefficient double")
 
 
