@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -69,12 +70,20 @@ def _skipped(reason: str) -> str:
     return json.dumps({"skipped": reason})
 
 
+def _section(name: str, reason: str | None, run) -> tuple[str, str]:
+    return (name, _skipped(reason)) if reason is not None else (name, run())
+
+
 def analyze_table(df: DataFrame, k: int = 3, seed: int = 42, min_support: float = 0.05,
-                  top_n: int = 20, max_days: int = 50, start: float | None = None) -> list[tuple[str, str]]:
+                  top_n: int = 20, max_days: int = 50, start: float | None = None,
+                  parallel: int = 5) -> list[tuple[str, str]]:
     """Profile a table and run every analysis it supports.
 
     Returns ``(section, payload)`` pairs; each payload is JSON. The input is
-    persisted once and shared by all analyses, then released. Every section is
+    persisted once and shared by all analyses, then released. The analyses
+    are independent, so up to ``parallel`` of them are submitted at once from
+    driver threads and Spark schedules their tasks side by side; iterative
+    fits with many small stages then leave no executor idle. Every section is
     bounded in size: one row per column, per term, per cluster, the top
     itemsets, the first days and the months.
     """
@@ -83,28 +92,26 @@ def analyze_table(df: DataFrame, k: int = 3, seed: int = 42, min_support: float
     try:
         roles = columns_by_role(data)
         checks = {r["job"]: r["reason"] for r in job_applicability(data, k).collect()}
-        out = [("profile", _payload(profiling.profile_table(data)))]
-        if checks["regression"] is None:
+
+        def run_regression() -> str:
             fit = regression.fit_regression(data)
-            out.append(("regression", _payload(regression.regression_fit(data, fit=fit).join(
-                regression.regression_metrics(data, fit=fit).withColumn("label_column", F.lit(fit.label_column)),
-                "label_column"))))
-        else:
-            out.append(("regression", _skipped(checks["regression"])))
-        if checks["kmeans"] is None:
-            out.append(("kmeans", _payload(clustering.kmeans_auto(data, k, seed))))
-        else:
-            out.append(("kmeans", _skipped(checks["kmeans"])))
-        if checks["fpgrowth"] is None:
+            metrics = regression.regression_metrics(data, fit=fit).withColumn("label_column", F.lit(fit.label_column))
+            return _payload(regression.regression_fit(data, fit=fit).join(metrics, "label_column"))
+
+        def run_itemsets() -> str:
             baskets = prepare.build_transactions(data, roles[CATEGORICAL])
-            sets = itemsets.frequent_itemsets(baskets, min_support=min_support)
-            out.append(("fpgrowth", _payload(itemsets.top_itemsets(sets, top_n))))
-        else:
-            out.append(("fpgrowth", _skipped(checks["fpgrowth"])))
-        if checks["timeseries_aggregation"] is None:
-            out.append(("timeseries_aggregation", _payload(timeseries.timeseries_auto(data, max_days=max_days))))
-        else:
-            out.append(("timeseries_aggregation", _skipped(checks["timeseries_aggregation"])))
+            return _payload(itemsets.top_itemsets(itemsets.frequent_itemsets(baskets, min_support=min_support), top_n))
+
+        tasks = [
+            ("profile", None, lambda: _payload(profiling.profile_table(data))),
+            ("regression", checks["regression"], run_regression),
+            ("kmeans", checks["kmeans"], lambda: _payload(clustering.kmeans_auto(data, k, seed))),
+            ("fpgrowth", checks["fpgrowth"], run_itemsets),
+            ("timeseries_aggregation", checks["timeseries_aggregation"],
+             lambda: _payload(timeseries.timeseries_auto(data, max_days=max_days))),
+        ]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            out = list(pool.map(lambda t: _section(*t), tasks))
     finally:
         data.unpersist()
     out.append(("execution_time_seconds", json.dumps(round(time.perf_counter() - start, 3))))
