@@ -40,7 +40,7 @@ class RegressionFit:
 
 
 def default_columns(df: DataFrame) -> tuple[list[str], str]:
-    """The reference choice: label is the last numeric column, features all the others."""
+    """The default choice: the label is the last numeric column, the features all the others."""
     numeric = columns_by_role(df)[NUMERIC]
     if len(numeric) < 2:
         raise ValueError("regression needs at least 2 numeric columns")
