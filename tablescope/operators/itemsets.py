@@ -102,17 +102,50 @@ def frequent_itemsets_by_group(baskets: DataFrame, group_col: str, items_col: st
                                min_support: float = 0.05, num_partitions: int | None = None) -> DataFrame:
     """Frequent itemsets mined separately within each group, each at its own ``ceil(min_support * n_group)``.
 
-    One FP-growth fit runs per group and the results are unioned. A single fit
-    with a shared threshold would have to use the smallest group's count,
-    which lets the large groups' infrequent subsets explode, so each group
-    keeps its own threshold. Only the distinct group keys reach the driver.
+    Items are tagged with their basket's group, so one FP-growth fit mines many
+    groups at once and never mixes them. A shared fit must run at its smallest
+    group's threshold, which would let a large group's rare subsets explode,
+    so groups are put in size classes whose thresholds lie within a factor of
+    two (``floor(log2(threshold))``), one fit per class, and each group's sets
+    are then cut at its own threshold. The number of fits grows with the log
+    of the largest group, not with the number of groups; only the per-class
+    totals reach the driver.
     """
-    groups = baskets.groupBy(group_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    # The decimal value of min_support, so thresholds agree with support_count.
+    share = F.lit(repr(min_support)).cast("decimal(38,18)")
+    group = F.col(group_col).cast("string")
+    sized = baskets.select(group.alias("_g"), F.col(items_col).alias("_items"))
+    need = F.greatest(F.lit(1), F.ceil(share * F.col("_n")).cast("bigint"))
+    groups = (sized.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_need", need)
+              .withColumn("_class", F.floor(F.log2(F.col("_need"))).cast("int")))
+    classes = groups.groupBy("_class").agg(F.min("_need").alias("need"), F.sum("_n").alias("n")).collect()
+
+    # A tag keeps the group and the item, NULL for either, and reads back losslessly.
+    def tag(x: Column) -> Column:
+        return F.to_json(F.struct(F.col("_g").alias("g"), x.alias("i")))
+
+    keyed = groups.select(F.col("_g").alias("_k"), "_class", "_need")
+    tagged = (sized.join(keyed, sized["_g"].eqNullSafe(keyed["_k"]))
+              .select("_g", "_class", F.transform("_items", tag).alias("items")))
     parts = []
-    for g, n in groups:
-        sub = baskets.where(F.col(group_col).eqNullSafe(F.lit(g)))
-        sets = frequent_itemsets(sub, items_col, min_support, num_partitions, n_baskets=n)
-        parts.append(sets.select(F.lit(g).cast("string").alias(group_col), "items", "size", "freq"))
+    for row in classes:
+        sub = tagged.where(F.col("_class") == row["_class"]).select("items")
+        fp = FPGrowth(itemsCol="items", minSupport=(row["need"] - 0.5) / row["n"],
+                      numPartitions=_num_partitions(baskets, num_partitions))
+        parts.append(fp.fit(sub).freqItemsets)
     if not parts:
         return baskets.sparkSession.createDataFrame([], f"{group_col} string, {ITEMSET_COLUMNS}")
-    return reduce(DataFrame.unionByName, parts)
+    found = reduce(DataFrame.unionByName, parts)
+    decoded = found.select(
+        F.from_json(F.col("items")[0], "g string").getField("g").alias("_g"),
+        F.transform("items", lambda x: F.from_json(x, "i string").getField("i")).alias("items"),
+        F.col("freq").cast("bigint").alias("freq"),
+    )
+    kept = decoded.join(keyed, decoded["_g"].eqNullSafe(keyed["_k"]))
+    return kept.where(F.col("freq") >= F.col("_need")).select(
+        F.col("_g").alias(group_col),
+        sort_items(F.col("items")).alias("items"),
+        F.size("items").cast("int").alias("size"),
+        "freq",
+    )

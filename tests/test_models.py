@@ -135,3 +135,26 @@ def test_itemsets_by_region_match_brute_force(spark, sf_small):
     assert set(got) == set(by_region)
     for region, bs in by_region.items():
         assert got[region] == brute_force_itemsets(bs, 0.05)
+
+
+def test_itemsets_by_group_with_uneven_groups_match_brute_force(spark):
+    # Made-up baskets: groups whose thresholds fall in different size classes,
+    # a NULL group, NULL items, repeated baskets and empty baskets.
+    import random
+    rng = random.Random(3)
+    rows = []
+    for g, n in [("big", 900), ("mid", 120), ("tiny", 7), (None, 30)]:
+        for _ in range(n):
+            k = rng.randint(0, 5)
+            rows.append((g, list({rng.choice(["a", "b", "c", "d", "e", "f", None]) for _ in range(k)})))
+    df = spark.createDataFrame(rows, "grp string, items array<string>")
+    got = {}
+    for r in itemsets.frequent_itemsets_by_group(df, "grp", min_support=0.05).collect():
+        got.setdefault(r["grp"], {})[tuple(r["items"])] = r["freq"]
+        assert r["size"] == len(r["items"])
+    by_group = {}
+    for g, items in rows:
+        by_group.setdefault(g, []).append(items)
+    assert set(got) == set(by_group)
+    for g, bs in by_group.items():
+        assert got[g] == brute_force_itemsets(bs, 0.05)
