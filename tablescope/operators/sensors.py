@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.functions import col_of, exact_mean, round_half_even
 from tablescope.operators.timeseries import daily_summary
@@ -17,26 +18,45 @@ from tablescope.operators.timeseries import daily_summary
 MEASURES = ("temperature", "humidity", "pressure", "wind_speed", "pm25", "battery_pct")
 
 
-def mark_resends(readings: DataFrame, id_column: str = "reading_id") -> DataFrame:
-    """Every reading with ``kept_id``: the smallest id among rows equal in all other columns.
+def _group_keys(readings: DataFrame, id_column: str) -> list[str]:
+    return [c for c in readings.columns if c != id_column]
 
-    Rows are grouped on every column but the id (NULL equals NULL, NaN equals
-    NaN, text compared exactly). The grouping key contains the timestamps, so
-    no single key is hot.
-    """
-    others = [c for c in readings.columns if c != id_column]
-    w = Window.partitionBy(*[col_of(c) for c in others])
-    return readings.withColumn("kept_id", F.min(col_of(id_column)).over(w))
 
+def kept_readings(readings: DataFrame, id_column: str = "reading_id") -> DataFrame:
+    """One row per group of readings equal in all columns but the id: the row with the smallest id, unchanged.
 
-def dedupe_readings(readings: DataFrame, id_column: str = "reading_id") -> tuple[DataFrame, DataFrame]:
-    """Split readings into the kept rows (one per group, smallest id) and the dropped ids with the id kept instead."""
-    marked = mark_resends(readings, id_column)
-    kept = marked.where(col_of(id_column) == F.col("kept_id")).drop("kept_id")
-    dropped = marked.where(col_of(id_column) != F.col("kept_id")).select(
-        col_of(id_column).alias("dropped_id"), F.col("kept_id")
-    )
-    return kept, dropped
+    Rows are grouped on every column but the id (NULL equals NULL, NaN equals
+    NaN, text compared exactly), with ``min`` of the id, so each task reduces
+    its share of a group before the shuffle and a group of many copies never
+    gathers in one task. Grouping normalises floating-point keys (-0.0 to
+    0.0), so float columns are taken with ``min_by`` from the kept row itself;
+    every buffer is fixed-width and the aggregation stays a hash aggregation.
+    """
+    fields = readings.schema.fields
+    floats = [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    keys = [col_of(f.name) for f in fields if f.name != id_column]
+    raw = [F.min_by(col_of(c), col_of(id_column)).alias(f"_raw_{c}") for c in floats if c != id_column]
+    grouped = readings.groupBy(*keys).agg(F.min(col_of(id_column)).alias("_id"), *raw)
+    return grouped.select(*[
+        F.col("_id").alias(f.name) if f.name == id_column
+        else F.col(f"_raw_{f.name}").alias(f.name) if f.name in floats
+        else col_of(f.name)
+        for f in fields
+    ])
+
+
+def dropped_readings(readings: DataFrame, kept: DataFrame, id_column: str = "reading_id") -> DataFrame:
+    """Ids of readings that were not kept, with the id kept for their group (``dropped_id``, ``kept_id``).
+
+    An equi-join on the grouping columns with NULL-safe equality; each group
+    has one kept row, so a group of many copies is one hot key on the
+    readings side only, which adaptive execution splits.
+    """
+    others = _group_keys(readings, id_column)
+    k = kept.select(*[col_of(c).alias(f"_k{i}") for i, c in enumerate(others)], col_of(id_column).alias("kept_id"))
+    cond = [col_of(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(others)]
+    return readings.join(k, cond).where(col_of(id_column) != F.col("kept_id")).select(
+        col_of(id_column).alias("dropped_id"), "kept_id")
 
 
 def null_percentage_by_station(readings: DataFrame, measures: Sequence[str] = MEASURES, key: str = "station_code") -> DataFrame:
