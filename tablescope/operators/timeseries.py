@@ -123,9 +123,14 @@ def sort_ascending(df: DataFrame, key: str, position: str = "pos") -> DataFrame:
     The numbering is computed without a single-partition window: the rows are
     range-partitioned and sorted, each row gets its index within its partition,
     and the partition offsets come from a per-partition count (one row per
-    partition, so the join with it is a broadcast of bounded size).
+    partition, so the join with it is a broadcast of bounded size). The other
+    columns follow the key in the range order, so rows sharing a hot key value
+    still spread over many partitions and ties are numbered deterministically.
+    The partitions are already in order, so the result is sorted only within
+    each of them; reading the partitions in turn gives the global order.
     """
-    ranged = df.repartitionByRange(col_of(key)).sortWithinPartitions(col_of(key))
+    order = [col_of(key)] + [col_of(c) for c in df.columns if c != key]
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_id"), 33)
     ).withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33))
@@ -134,7 +139,7 @@ def sort_ascending(df: DataFrame, key: str, position: str = "pos") -> DataFrame:
         "_part", (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     ).fillna(0, ["_off"])
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(position, (F.col("_off") + F.col("_local") + 1).cast("int"))
-    return out.select(position, *[col_of(c) for c in df.columns]).orderBy(position)
+    return out.select(position, *[col_of(c) for c in df.columns]).sortWithinPartitions(position)
 
 
 def timeseries_auto(
