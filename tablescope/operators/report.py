@@ -12,7 +12,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,39 +79,37 @@ def analyze_table(df: DataFrame, k: int = 3, seed: int = 42, min_support: float
     """Profile a table and run every analysis it supports.
 
     Returns ``(section, payload)`` pairs; each payload is JSON. The input is
-    persisted once and shared by all analyses, then released. The analyses
-    are independent, so up to ``parallel`` of them are submitted at once from
+    not cached: each analysis reads only the columns it needs (Parquet prunes
+    the rest), and the iterative fits cache their own narrow feature rows,
+    so a table is never held whole in executor memory. The analyses are
+    independent, so up to ``parallel`` of them are submitted at once from
     driver threads and Spark schedules their tasks side by side; iterative
     fits with many small stages then leave no executor idle. Every section is
     bounded in size: one row per column, per term, per cluster, the top
     itemsets, the first days and the months.
     """
     start = time.perf_counter() if start is None else start
-    data = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        roles = columns_by_role(data)
-        checks = {r["job"]: r["reason"] for r in job_applicability(data, k).collect()}
-
-        def run_regression() -> str:
-            fit = regression.fit_regression(data)
-            metrics = regression.regression_metrics(data, fit=fit).withColumn("label_column", F.lit(fit.label_column))
-            return _payload(regression.regression_fit(data, fit=fit).join(metrics, "label_column"))
-
-        def run_itemsets() -> str:
-            baskets = prepare.build_transactions(data, roles[CATEGORICAL])
-            return _payload(itemsets.top_itemsets(itemsets.frequent_itemsets(baskets, min_support=min_support), top_n))
-
-        tasks = [
-            ("profile", None, lambda: _payload(profiling.profile_table(data))),
-            ("regression", checks["regression"], run_regression),
-            ("kmeans", checks["kmeans"], lambda: _payload(clustering.kmeans_auto(data, k, seed))),
-            ("fpgrowth", checks["fpgrowth"], run_itemsets),
-            ("timeseries_aggregation", checks["timeseries_aggregation"],
-             lambda: _payload(timeseries.timeseries_auto(data, max_days=max_days))),
-        ]
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            out = list(pool.map(lambda t: _section(*t), tasks))
-    finally:
-        data.unpersist()
+    roles = columns_by_role(df)
+    checks = {r["job"]: r["reason"] for r in job_applicability(df, k).collect()}
+
+    def run_regression() -> str:
+        fit = regression.fit_regression(df)
+        metrics = regression.regression_metrics(df, fit=fit).withColumn("label_column", F.lit(fit.label_column))
+        return _payload(regression.regression_fit(df, fit=fit).join(metrics, "label_column"))
+
+    def run_itemsets() -> str:
+        baskets = prepare.build_transactions(df, roles[CATEGORICAL])
+        return _payload(itemsets.top_itemsets(itemsets.frequent_itemsets(baskets, min_support=min_support), top_n))
+
+    tasks = [
+        ("profile", None, lambda: _payload(profiling.profile_table(df))),
+        ("regression", checks["regression"], run_regression),
+        ("kmeans", checks["kmeans"], lambda: _payload(clustering.kmeans_auto(df, k, seed))),
+        ("fpgrowth", checks["fpgrowth"], run_itemsets),
+        ("timeseries_aggregation", checks["timeseries_aggregation"],
+         lambda: _payload(timeseries.timeseries_auto(df, max_days=max_days))),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(lambda t: _section(*t), tasks))
     out.append(("execution_time_seconds", json.dumps(round(time.perf_counter() - start, 3))))
     return out
