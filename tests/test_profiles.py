@@ -6,8 +6,19 @@ from tablescope.operators import profiling, report
 from tablescope.plans.tables import LANDING_TABLES, read_table
 
 
-def test_approx_distinct_within_error(spark, odd_dir):
-    lines = read_table(spark, odd_dir, "invoice_lines")
+def test_approx_distinct_within_error(spark, odd_dir, sf_mid):
+    for folder in (odd_dir, sf_mid):
+        _check_approx_distinct(read_table(spark, folder, "invoice_lines"))
+
+
+def test_approx_distinct_of_empty_table(spark, odd_dir):
+    empty = read_table(spark, odd_dir, "invoice_lines").limit(0)
+    rows = profiling.approx_distinct_counts(empty).collect()
+    assert [r["position"] for r in rows] == list(range(1, len(empty.columns) + 1))
+    assert all(r["n_distinct_approx"] == 0.0 for r in rows)
+
+
+def _check_approx_distinct(lines):
     exact = {r["column_name"]: r["n_distinct"] for r in profiling.distinct_counts(lines).collect()}
     approx = {r["column_name"]: r["n_distinct_approx"] for r in profiling.approx_distinct_counts(lines).collect()}
     for name, n in exact.items():
