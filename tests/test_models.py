@@ -122,11 +122,13 @@ def test_kmeans_recovers_separated_groups(spark, partitions):
         assert centers[g][0] == pytest.approx(sum(xs) / len(xs))
 
 
-def test_itemsets_by_region_match_brute_force(spark, sf_small):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_itemsets_by_region_match_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
     got = {}
-    for r in models.survey_itemsets_by_region(spark, sf_small).collect():
+    for r in models.survey_itemsets_by_region(spark, folder).collect():
         got.setdefault(r["region"], {})[tuple(r["items"])] = r["freq"]
-    survey = read_table(spark, sf_small, "survey_answers").withColumn("region", F.lower(F.trim("region_name")))
+    survey = read_table(spark, folder, "survey_answers").withColumn("region", F.lower(F.trim("region_name")))
     cols = [c for c in models.SURVEY_ITEM_COLUMNS if c != "region_name"]
     baskets = prepare.build_transactions(survey, cols, keep=["region"]).collect()
     by_region = {}
