@@ -34,7 +34,7 @@ def kept_readings(readings: DataFrame, id_column: str = "reading_id") -> DataFra
     """
     fields = readings.schema.fields
     floats = [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    keys = [col_of(f.name) for f in fields if f.name != id_column]
+    keys = [col_of(c) for c in _group_keys(readings, id_column)]
     raw = [F.min_by(col_of(c), col_of(id_column)).alias(f"_raw_{c}") for c in floats if c != id_column]
     grouped = readings.groupBy(*keys).agg(F.min(col_of(id_column)).alias("_id"), *raw)
     return grouped.select(*[
