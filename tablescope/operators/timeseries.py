@@ -17,6 +17,7 @@ from tablescope.functions import col_of, day_label, day_of, month_label, trunc_m
 from tablescope.functions.expressions import EXACT_SCALE
 from tablescope.operators.prepare import drop_incomplete
 from tablescope.operators.schema import NUMERIC, TEMPORAL, columns_by_role
+from tablescope.plans.tables import shared_dir
 
 INF = float("inf")
 
@@ -128,12 +129,17 @@ def sort_ascending(df: DataFrame, key: str, position: str = "pos") -> DataFrame:
     still spread over many partitions and ties are numbered deterministically.
     The partitions are already in order, so the result is sorted only within
     each of them; reading the partitions in turn gives the global order.
+    The tagged rows are checkpointed to the shared folder before they are
+    counted: the range bounds come from sampling, and the counts and the rows
+    must see the same partitions.
     """
     order = [col_of(key)] + [col_of(c) for c in df.columns if c != key]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_id"), 33)
     ).withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33))
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_part", (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
