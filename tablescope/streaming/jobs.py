@@ -68,10 +68,15 @@ def latest_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> Data
 
 
 def newest_batch(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of the newest written batch (for jobs that emit their whole result each batch)."""
+    """The rows of the newest written batch (for jobs that emit their whole result each batch).
+
+    The newest batch number is read from the partition column alone, then
+    the folder of that batch is the only one scanned (partition pruning), so
+    the cost does not grow with the number of batches a stream has written.
+    """
     df = spark.read.parquet(target)
-    last = df.agg(F.max(BATCH).alias("_b"))
-    return df.join(last, df[BATCH] == last["_b"]).drop(BATCH, "_b")
+    last = df.agg(F.max(BATCH)).first()[0]
+    return df.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
 
 def all_batches(spark: SparkSession, target: str) -> DataFrame:
