@@ -17,7 +17,7 @@ from tablescope.functions import col_of, day_label, day_of, month_label, trunc_m
 from tablescope.functions.expressions import EXACT_SCALE
 from tablescope.operators.prepare import drop_incomplete
 from tablescope.operators.schema import NUMERIC, TEMPORAL, columns_by_role
-from tablescope.plans.tables import shared_dir
+from tablescope.sources.workspace import shared_dir
 
 INF = float("inf")
 

@@ -1,10 +1,8 @@
-"""Reading the landing-zone tables and finding the shared work folder."""
+"""Reading the landing-zone tables."""
 
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,26 +21,3 @@ LANDING_TABLES = (
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    Jobs that write tables, checkpoints or stream state put them here, so that
-    every executor sees them and they survive the loss of any machine. A
-    session in local mode without the setting (one machine, as in tests) gets
-    a fresh temporary folder; on a cluster the setting is required.
-    """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if path:
-        return path
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablescope-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a folder shared by the cluster")
-
-
-def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unused folder for one run of ``job`` under the shared folder."""
-    return os.path.join(shared_dir(spark), "tablescope", job, uuid.uuid4().hex)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators import jsonlines
-from tablescope.plans.tables import new_output_dir
 from tablescope.sources import readers
+from tablescope.sources.workspace import new_output_dir
 
 
 def ingest_csv(spark: SparkSession, path: str, target: str | None = None, **options) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tablescope.plans.tables import shared_dir
+from tablescope.sources.workspace import shared_dir
 from tablescope.streaming import jobs
 
 RUN_SCHEMA = "run_id bigint, event string, job string, file_id bigint, workers int, seconds double, logged_at timestamp"
