@@ -7,11 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.llm import crosspolytope, hamming, lines, minhash, packing, passages, tokenfiles, toxicity
 from tablescope.llm import languages as language_id
-from tablescope.llm import lines, packing, passages, tokenfiles, toxicity
+from tablescope.llm import mixture as mixing
 from tablescope.plans.tables import read_table
 
 
+# English is to be half of the mixture, the other languages share the rest.
+LANGUAGE_WEIGHTS = {("", "en"): 3.0}
+
+
 def tokenizer_file(name: str) -> str:
     """The tokenizer file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -66,3 +71,25 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     kept = lines.drop_repeated_lines(docs.select("doc_id", "text"), lines.deliveries(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their group of near duplicates by two-word shingles."""
+    return minhash.near_duplicates(_documents(spark, folder), size=2)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    rows = read_table(spark, folder, "embeddings")
+    return hamming.nearest(rows, rows.where("vec_id % 50 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings with their links to near duplicates of the same label."""
+    return crosspolytope.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents chosen so that languages have their weights and the sources of a language are even, in up to two epochs."""
+    mixed = mixing.mix(_documents(spark, folder), LANGUAGE_WEIGHTS, max_epochs=2)
+    return mixed.select("doc_id", "lang", "source", mixing.about_tokens().alias("n_tokens"), "epoch")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.rows import KEY, keyed, without
+from tablescope.llm.rows import KEY, key_columns, keyed, without
 from tablescope.sources.workspace import written
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -101,7 +101,7 @@ def drop_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.split(text, "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines").cast("int") - 1), F.col("dropped"))
-    out = docs.withColumns({"id0": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text_key": F.xxhash64(text)})
+    out = docs.withColumns(dict(zip(KEY, key_columns())))
     out = out.join(found, KEY, "left").withColumn("n_lines", F.size(lines).cast("long"))
     return out.withColumns({
         "text": F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ``id0`` and ``text_key`` name a text within a table. Rows with the same id and
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 KEY = ["id0", "text_key"]
 
 
+def key_columns() -> list[Column]:
+    """The values of ``KEY`` for a row with ``doc_id`` and ``text``."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64(F.coalesce(F.col("text"), F.lit("")))]
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``id0, text_key, doc_id, text`` of every document; a null text counts as empty."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    doc_id = F.col("doc_id").cast("long")
-    return docs.select(
-        F.coalesce(doc_id, F.lit(-1)).alias("id0"), F.xxhash64(text).alias("text_key"), doc_id.alias("doc_id"), text.alias("text")
-    )
+    key = [c.alias(name) for c, name in zip(key_columns(), KEY)]
+    return docs.select(*key, F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
 def without(docs: DataFrame, *names: str) -> DataFrame:
