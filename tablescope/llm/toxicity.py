@@ -75,7 +75,7 @@ def _terms_in(folded: str, automaton: ahocorasick.Automaton) -> dict[int, tuple[
     """Length and weight of the longest term at each place that no exception phrase covers."""
     if not len(automaton):
         return {}
-    terms = {end - value[0]: value for end, value in automaton.iter(folded)}
+    terms = {end - value[0] + 1: value for end, value in automaton.iter(folded)}
     spans = [(at, at + size) for at, (size, weight) in terms.items() if not weight]
     return {at: v for at, v in terms.items() if v[1] and not any(a <= at < b for a, b in spans)} if spans else terms
 
@@ -149,7 +149,7 @@ def _choose(terms: list[str], rows: Iterable) -> list[str]:
     harm = 5.0 * holds[~toxic].sum(axis=0)
     holds, cover, chosen = holds[toxic], np.zeros(toxic.sum()), []
     free = np.ones(len(terms), bool)
-    least = max(2, len(holds) // 1000)
+    least = max(2, len(holds) // 200)
     while free.any():
         gain = np.where(free, holds[cover < COVER].sum(axis=0) - harm, -1)
         best = int(gain.argmax())
@@ -180,7 +180,7 @@ def fit_lexicon(labelled: DataFrame, per_label: int = 5000, candidates: int = 20
 
     odds = F.log((F.col("t") + 0.5) / (n[1] + 1.0)) - F.log((F.col("c") + 0.5) / (n[0] + 1.0))
     counts = sample.mapInArrow(_count_stems, "term string, n_toxic long, n_clean long").groupBy("term").agg(F.sum("n_toxic").alias("t"), F.sum("n_clean").alias("c"))
-    likely = counts.where("t >= 3").withColumn("odds", odds).where("odds > 2").orderBy(F.desc(F.col("odds") * F.col("t")), F.length("term"), "term").limit(candidates).collect()
+    likely = counts.where("t >= 3").withColumn("odds", odds).where("odds > 3").orderBy(F.desc(F.col("odds") * F.col("t")), F.length("term"), "term").limit(candidates).collect()
     weights = {r.term: r.odds for r in likely}
     terms = sorted(weights, key=lambda t: (len(t), t))
     chosen = _choose(terms, sample.mapInArrow(_find(terms), "toxic int, terms array<int>").collect()) if terms else []
@@ -195,7 +195,10 @@ def _cut(toxic: np.ndarray, scores: np.ndarray) -> float:
     values = np.unique(np.r_[0.0, scores])
     if len(values) < 2:
         return 1.0
-    middles = (values[1:] + values[:-1]) / 2
-    above = lambda kept: 1 - np.searchsorted(np.sort(kept), middles) / max(1, len(kept))
-    best = middles[np.argmax(above(scores[toxic == 1]) - above(scores[toxic == 0]))]
+    above = lambda kept: 1 - np.searchsorted(np.sort(kept), values[1:]) / max(1, len(kept))
+    parted = above(scores[toxic == 1]) - above(scores[toxic == 0])
+    # The gap below each value that parts them as well as any; the middle of the widest.
+    low, high = (v[np.isclose(parted, parted.max())] for v in (values[:-1], values[1:]))
+    widest = np.argmax(high - low)
+    best = (low[widest] + high[widest]) / 2
     return float(best / (1 - best) * 3 / 7)
