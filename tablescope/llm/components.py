@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,15 @@ def components(links: DataFrame) -> DataFrame:
         if now == before or not now[0]:
             return state.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(state.select("b", "b").distinct())
         state, before = written(_small_star(_large_star(state)), "links"), now
+
+
+def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that it is connected with."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+        root = root[root]
+        if (root == before).all():
+            return root

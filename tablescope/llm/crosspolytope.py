@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.components import components
+from tablescope.llm.components import components, roots
+from tablescope.llm.rows import runs
 from tablescope.llm.vectors import has_direction, matrix
 from tablescope.sources.workspace import written
 
@@ -77,21 +78,6 @@ def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"node": part["node"], "kind": part["kind"], "keys": pa.array(keys.tolist(), pa.list_(pa.int64()))})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each ``bucket``; equal ones follow each other."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        bucket = batch["bucket"].to_numpy()
-        cuts = np.flatnonzero(np.diff(bucket)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(bucket)]):
-            if held and held[-1]["bucket"][0].as_py() != bucket[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _meet_first(a: np.ndarray, b: np.ndarray, key: int) -> np.ndarray:
     """Which pairs of rows have ``key`` as their first shared bucket; keys as from ``buckets``."""
     first, probes = np.ones(len(a), bool), HASHES + 1
@@ -104,18 +90,6 @@ def _meet_first(a: np.ndarray, b: np.ndarray, key: int) -> np.ndarray:
     return first
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` rows the first row that it is connected with."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        np.minimum.at(root, a, root[b])
-        np.minimum.at(root, b, root[a])
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _compare(least: float):
     """Per node and block how many vectors it is linked with, and one link."""
     def links(rows: pa.Table) -> pa.RecordBatch | None:
@@ -134,10 +108,10 @@ def _compare(least: float):
             np.add.at(count, one[new], copies[two[new]])
             np.add.at(count, two[new], copies[one[new]])
         some = np.union1d(a, b)
-        return pa.record_batch({"node": node[some], "links": count[some], "linked": node[_roots(len(x), a, b)[some]]})
+        return pa.record_batch({"node": node[some], "links": count[some], "linked": node[roots(len(x), a, b)[some]]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches):
+        for rows in runs(batches, "bucket"):
             out = links(rows) if len(rows) > 1 else None
             if out is not None:
                 yield out

@@ -8,8 +8,9 @@ all 255 other values there. Documents as similar as 0.8 differ in 10 places on a
 
 No group is ever expanded into all its pairs. Equal sets are one node. First every node
 is compared with one other of its buckets, then, where a bucket still holds several
-components, with one of the bucket's main component, another one in each bucket. Only
-pairs in different components that share a bucket remain; all of those are compared.
+components, with one of the bucket's main component, another one in each bucket. The
+few nodes still outside are compared with all that shared a bucket of the same main
+component, in blocks of bounded size, of which only one link per node leaves a task.
 """
 
 from __future__ import annotations
@@ -21,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.components import components
-from tablescope.llm.rows import KEY, key_columns, keyed
+from tablescope.llm.components import components, roots
+from tablescope.llm.rows import KEY, key_columns, keyed, runs
 from tablescope.llm.wordhash import blocks, mix, runs_hash, word_hashes
 from tablescope.sources.workspace import written
 
 CHUNKS, PLACES = 10, 5
-# Sets as similar as 0.8 have signatures farther apart than this (of 50) once in 10 ** 8 pairs.
-FAR = 28
+BLOCK = 1024
+COLUMNS = 4096
 SIGNED_SCHEMA = "id0 long, text_key long, doc_id long, n_shingles long, set_key long, signature binary"
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, CHUNKS * PLACES, dtype=np.uint64) | np.uint64(1)
 
@@ -106,6 +107,43 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _common(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``x`` shares with each of ``y``."""
+    known, column_x = np.unique(x, return_inverse=True)
+    column_y = np.minimum(np.searchsorted(known, y), len(known) - 1)
+    hit = known[column_y] == y
+    row_x, row_y = (np.repeat(np.arange(len(at) - 1), np.diff(at)) for at in (at_x, at_y))
+    column_y, row_y = column_y[hit], row_y[hit]
+    common = np.zeros((len(at_x) - 1, len(at_y) - 1), np.float32)
+    for first in range(0, len(known), COLUMNS):
+        sides = []
+        for rows, columns, n in ((row_x, column_x, len(at_x) - 1), (row_y, column_y, len(at_y) - 1)):
+            here = (columns >= first) & (columns < first + COLUMNS)
+            side = np.zeros((n, COLUMNS), np.float32)
+            side[rows[here], columns[here] - first] = 1
+            sides.append(side)
+        common += sides[0] @ sides[1].T
+    return common.astype(np.int64)
+
+
+def _link_rest(size: int, percent: int):
+    """Compare the ``outside`` nodes of a block with the others; a link from each linked node to one of its component."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in runs(batches, "block"):
+            block = block.combine_chunks()
+            outside = block["outside"].to_numpy()
+            x, y = block.filter(pa.array(outside)), block.filter(pa.array(~outside))
+            if not len(x) or not len(y):
+                continue
+            (one, at_x), (two, at_y) = (shingles(side["text"].combine_chunks(), size) for side in (x, y))
+            both = _common(one, at_x, two, at_y)
+            a, b = np.nonzero(100 * both >= percent * (np.diff(at_x)[:, None] + np.diff(at_y) - both))
+            node = np.r_[x["node"].to_numpy(), y["node"].to_numpy()]
+            root = roots(len(node), a, len(x) + b)
+            yield pa.record_batch({"a": node, "b": node[root]}).filter(pa.array(root != np.arange(len(node))))
+    return run
+
+
 def _pairs(one: str, two: str) -> list[Column]:
     return [F.greatest(one, two).alias("a"), F.least(one, two).alias("b")]
 
@@ -117,11 +155,6 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _differing(a: pa.Array, b: pa.Array) -> pa.Array:
-    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, len(_SEEDS)) for c in (a, b))
-    return pa.array((x != y).sum(axis=1).astype(np.int32))
-
-
 class _Groups:
     """Links found so far among the nodes that share a bucket."""
 
@@ -137,7 +170,9 @@ class _Groups:
     def compare(self, pairs: DataFrame) -> None:
         """Confirm ``pairs`` on the full texts and join the components that they link."""
         pairs = written(pairs.distinct(), "near-pairs")
-        links = _with_both(pairs, self.texts, "text").select("a", "b", "text_a", "text_b").mapInArrow(_similar(self.size, self.percent), "a long, b long")
+        self.join(_with_both(pairs, self.texts, "text").select("a", "b", "text_a", "text_b").mapInArrow(_similar(self.size, self.percent), "a long, b long"))
+
+    def join(self, links: DataFrame) -> None:
         if self.found is not None:
             links = links.union(self.found.select("id", "component"))
         self.found = written(components(links).withColumnRenamed("component_id", "component"), "components")
@@ -149,6 +184,21 @@ class _Groups:
         several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("main"))
         return written(placed.join(several.where("low != high").select("key", "main"), "key"), "split-buckets")
 
+    def rest(self, around: DataFrame) -> DataFrame:
+        """Links of the nodes marked ``out`` to any node around the same ``main`` component."""
+        sizes = around.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("n_all"), F.ceil(F.count_if("out") / BLOCK).alias("n_out"))
+        around = written(around.join(sizes, "main"), "rest-nodes")
+
+        def dealt(nodes: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
+            """Each node in its own slice, once for every slice of the other side."""
+            nodes = nodes.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+            place = [F.pmod(F.xxhash64("node"), F.col(own)), F.col("slice")]
+            return nodes.select("node", F.xxhash64("main", *(place if outside else place[::-1])).alias("block"), F.lit(outside).alias("outside"))
+
+        blocks = dealt(around.where("out"), "n_out", "n_all", True).union(dealt(around, "n_all", "n_out", False))
+        blocks = blocks.join(self.texts, "node").repartition("block").sortWithinPartitions("block")
+        return blocks.select("block", "node", "outside", "text").mapInArrow(_link_rest(self.size, self.percent), "a long, b long")
+
     def link(self) -> DataFrame:
         """``node, component`` of every linked node."""
         self.compare(self.buckets.groupBy("node").agg(F.min("centre").alias("centre")).where("node != centre").select(_pairs("node", "centre")))
@@ -156,10 +206,7 @@ class _Groups:
         centres = split.where("component = main").groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("centre"))
         self.compare(split.where("component != main").join(centres, "key").select(_pairs("node", "centre")))
         split = self.split_buckets()
-        others = split.select("key", F.col("node").alias("other"), F.col("component").alias("of_other"))
-        rest = split.where("component != main").join(others, "key").where("component != of_other").select(_pairs("node", "other")).distinct()
-        differing = F.arrow_udf(_differing, "int")("signature_a", "signature_b")
-        self.compare(_with_both(rest, self.sets, "signature").where(differing <= FAR).select("a", "b"))
+        self.join(self.rest(split.select("main", "node", (F.col("component") != F.col("main")).alias("out")).distinct()))
         return self.found.withColumnRenamed("id", "node")
 
 

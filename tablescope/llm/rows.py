@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +29,18 @@ def without(docs: DataFrame, *names: str) -> DataFrame:
     """``docs`` without its own columns of these names, which an operator is about to add."""
     taken = {n.lower() for n in names}
     return docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken])
+
+
+def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``column``, a number, in batches where equal values follow each other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        value = batch[column].to_numpy()
+        cuts = np.flatnonzero(np.diff(value)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(value)]):
+            if held and held[-1][column][0].as_py() != value[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
