@@ -5,8 +5,8 @@ from tablescope.functions.expressions import (
     col_of,
     day_label,
     day_of,
-    exact_mean,
-    exact_sum,
+    mean_of,
+    total_of,
     is_complete,
     make_array,
     month_label,
@@ -22,8 +22,8 @@ __all__ = [
     "col_of",
     "day_label",
     "day_of",
-    "exact_mean",
-    "exact_sum",
+    "mean_of",
+    "total_of",
     "is_complete",
     "make_array",
     "month_label",

@@ -13,9 +13,6 @@ from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Scale used when floating-point values are summed exactly as decimals.
-EXACT_SCALE = 10
-
 
 def col_of(name: str) -> Column:
     """Column reference that tolerates dots and other special characters."""
@@ -91,34 +88,16 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2, scale
     return round_half_even(ratio, digits)
 
 
-def exact_sum(c: Column, dtype: T.DataType) -> Column:
-    """Sum that does not depend on the order rows are added in.
-
-    Integers are summed as ``decimal(38,0)``; floating values as decimals with
-    ``EXACT_SCALE`` places, so every partitioning gives the same bits. NaN and
-    infinities are carried separately and win over the finite sum as IEEE
-    arithmetic would. Returns a double, or NULL when no value is present.
-    """
-    if isinstance(dtype, T.DecimalType):
-        return F.sum(c).cast("double")
+def total_of(c: Column, dtype: T.DataType) -> Column:
+    """Sum of the non-NULL values as a double; integers are added exactly. NULL when there are none."""
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.sum(c.cast("decimal(38,0)")).cast("double")
-    finite = F.sum(F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c).cast(f"decimal(38,{EXACT_SCALE})"))
-    n_nan = F.count_if(F.isnan(c))
-    n_pos = F.count_if(c == F.lit(float("inf")))
-    n_neg = F.count_if(c == F.lit(float("-inf")))
-    return (
-        F.when(F.count(c) == 0, F.lit(None).cast("double"))
-        .when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
-        .when(n_pos > 0, F.lit(float("inf")))
-        .when(n_neg > 0, F.lit(float("-inf")))
-        .otherwise(F.coalesce(finite, F.lit(0)).cast("double"))
-    )
-
-
-def exact_mean(c: Column, dtype: T.DataType) -> Column:
-    """Mean of the non-NULL values built on :func:`exact_sum`; NULL when there are none."""
-    return exact_sum(c, dtype) / F.nullif(F.count(c), F.lit(0)).cast("double")
+    return F.sum(c).cast("double")
+
+
+def mean_of(c: Column, dtype: T.DataType) -> Column:
+    """Mean of the non-NULL values built on :func:`total_of`; NULL when there are none."""
+    return total_of(c, dtype) / F.nullif(F.count(c), F.lit(0)).cast("double")
 
 
 def is_complete(c: Column, dtype: T.DataType, finite: bool = False) -> Column:

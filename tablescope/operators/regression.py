@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tablescope.functions import exact_mean
+from tablescope.functions import mean_of
 
 from tablescope.operators.prepare import assemble_features
 from tablescope.operators.schema import NUMERIC, columns_by_role
@@ -56,7 +56,7 @@ def fit_regression(df: DataFrame, feature_columns: Sequence[str] | None = None,
     # equations are accumulated as sums of squares, which lose every digit of
     # an identifier-like column (large values, small spread) unless centred.
     k = len(feature_columns)
-    means = assembled.agg(*[exact_mean(F.col("features")[i], DoubleType()).alias(f"m{i}") for i in range(k)]).first()
+    means = assembled.agg(*[mean_of(F.col("features")[i], DoubleType()).alias(f"m{i}") for i in range(k)]).first()
     offsets = [float(means[f"m{i}"] or 0.0) for i in range(k)]
     shifted = F.array(*[F.col("features")[i] - F.lit(offsets[i]) for i in range(k)])
     rows = assembled.select(array_to_vector(shifted).alias("features"), "label")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions import day_of, exact_sum, rounded_ratio
+from tablescope.functions import day_of, total_of, rounded_ratio
 
 
 def _amount(df: DataFrame):
@@ -30,7 +30,7 @@ def invoice_revenue_daily(lines: DataFrame) -> DataFrame:
     unique = counted.distinct()
     return unique.groupBy("period").agg(
         F.count(F.lit(1)).alias("lines"),
-        exact_sum(F.col("amount"), T.DoubleType()).alias("amount_total"),
+        total_of(F.col("amount"), T.DoubleType()).alias("amount_total"),
     ).select("period", "lines", "amount_total", (F.col("amount_total") / F.col("lines").cast("double")).alias("amount_avg"))
 
 
@@ -42,7 +42,7 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     return unique.groupBy("customer_ref").agg(
         F.count_distinct("invoice_no").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
-        exact_sum(F.col("amount"), T.DoubleType()).alias("amount"),
+        total_of(F.col("amount"), T.DoubleType()).alias("amount"),
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
     )

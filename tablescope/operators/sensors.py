@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions import col_of, exact_mean, round_half_even
+from tablescope.functions import col_of, mean_of, round_half_even
 from tablescope.operators.timeseries import daily_summary
 
 MEASURES = ("temperature", "humidity", "pressure", "wind_speed", "pm25", "battery_pct")
@@ -82,7 +82,7 @@ def numeric_summary_by_station(readings: DataFrame, columns: Sequence[str] = ("t
     for i, c in enumerate(columns):
         dtype = readings.schema[c].dataType
         exprs += [F.min(col_of(c)).cast("double").alias(f"lo{i}"), F.max(col_of(c)).cast("double").alias(f"hi{i}"),
-                  exact_mean(col_of(c), dtype).alias(f"mu{i}")]
+                  mean_of(col_of(c), dtype).alias(f"mu{i}")]
     rows = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
                  F.col(f"mu{i}").alias("mean"))

@@ -1,8 +1,7 @@
 """Calendar aggregation: daily and monthly totals and means of one value.
 
 Daily partial sums are computed once and months are rolled up from them, so a
-time series reads its input once for both grains. Floating values are summed
-as decimals (see ``exact_sum``) so that totals do not depend on partitioning.
+time series reads its input once for both grains.
 """
 
 from __future__ import annotations
@@ -14,13 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions import col_of, day_label, day_of, month_label, trunc_month
-from tablescope.functions.expressions import EXACT_SCALE
 from tablescope.operators.prepare import drop_incomplete
 from tablescope.operators.schema import NUMERIC, TEMPORAL, columns_by_role
 from tablescope.sources.workspace import shared_dir
 
-INF = float("inf")
-
 
 def _is_integral(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) or (
@@ -29,44 +25,22 @@ def _is_integral(dtype: T.DataType) -> bool:
 
 
 def _partials(value: Column, dtype: T.DataType) -> list[Column]:
-    """Mergeable partial aggregates of a value: count, exact finite sum, infinity counts."""
-    if _is_integral(dtype):
-        return [F.count(value).alias("_n"), F.sum(value.cast("decimal(38,0)")).alias("_s")]
-    finite = F.when(F.abs(value) != F.lit(INF), value)
-    return [
-        F.count(value).alias("_n"),
-        F.sum(finite.cast(f"decimal(38,{EXACT_SCALE})")).alias("_s"),
-        F.count_if(value == F.lit(INF)).alias("_pinf"),
-        F.count_if(value == F.lit(-INF)).alias("_ninf"),
-    ]
+    """Mergeable partial aggregates of a value: count and sum; integers are added exactly."""
+    return [F.count(value).alias("_n"), F.sum(value.cast("decimal(38,0)" if _is_integral(dtype) else "double")).alias("_s")]
 
 
-def _merge(dtype: T.DataType) -> list[Column]:
-    names = ["_n", "_s"] if _is_integral(dtype) else ["_n", "_s", "_pinf", "_ninf"]
-    return [F.sum(n).alias(n) for n in names]
+def _merge() -> list[Column]:
+    return [F.sum(n).alias(n) for n in ("_n", "_s")]
 
 
 def _finish(dtype: T.DataType, total_type: str | None) -> list[Column]:
     """Final ``total`` and ``avg`` (total divided by the row count) from merged partials."""
-    n = F.col("_n")
-    if _is_integral(dtype):
-        total = F.col("_s").cast(total_type or "bigint")
-        avg = F.col("_s").cast("double") / n.cast("double")
-    else:
-        total = (
-            F.when((F.col("_pinf") > 0) & (F.col("_ninf") > 0), F.lit(float("nan")))
-            .when(F.col("_pinf") > 0, F.lit(INF))
-            .when(F.col("_ninf") > 0, F.lit(-INF))
-            .otherwise(F.coalesce(F.col("_s"), F.lit(0)).cast("double"))
-        )
-        if total_type:
-            total = total.cast(total_type)
-        avg = total.cast("double") / n.cast("double")
-    return [total.alias("total"), avg.alias("avg")]
+    total = F.col("_s").cast(total_type or ("bigint" if _is_integral(dtype) else "double"))
+    return [total.alias("total"), (F.col("_s").cast("double") / F.col("_n").cast("double")).alias("avg")]
 
 
 def daily_partials(df: DataFrame, date_column: str, value_column: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per key and UTC day: row count and exact partial sums of complete (non-NULL, non-NaN) rows."""
+    """Per key and UTC day: row count and partial sums of complete (non-NULL, non-NaN) rows."""
     dtype = df.schema[value_column].dataType
     clean = drop_incomplete(df, [date_column, value_column])
     return clean.groupBy(*[col_of(k) for k in keys], day_of(clean, date_column).alias("period")).agg(
@@ -87,7 +61,7 @@ def monthly_from_daily(parts: DataFrame, dtype: T.DataType, keys: Sequence[str]
     """Roll daily partials up to months; ``period`` is the first day of the month."""
     return (
         parts.groupBy(*[col_of(k) for k in keys], trunc_month(F.col("period")).alias("period"))
-        .agg(*_merge(dtype))
+        .agg(*_merge())
         .select(*[col_of(k) for k in keys], "period", *_finish(dtype, total_type))
     )
 

@@ -16,15 +16,15 @@ from tablescope.sources import readers
 from tablescope.sources.workspace import new_output_dir
 
 
-def ingest_csv(spark: SparkSession, path: str, target: str | None = None, **options) -> DataFrame:
-    """CSV exports with a header row, types inferred from the values, written as one Parquet table.
+def ingest_csv(spark: SparkSession, path: str, target: str | None = None, types: dict[str, str] | None = None, **options) -> DataFrame:
+    """CSV exports with a header row, types inferred but for those in ``types``, written as one Parquet table.
 
     Quoted fields may hold commas, quotes, line breaks and edge blanks; blanks
     are kept and an empty quoted field stays an empty string.
     """
     opts = {"multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"} | options
-    df = readers.scan_csv(spark, path, **opts)
+    df = readers.scan_csv(spark, path, types=types, **opts)
     target = target or new_output_dir(spark, "ingest_csv")
     df.write.parquet(target)
     return spark.read.parquet(target)
@@ -67,19 +67,19 @@ def ingest_text(spark: SparkSession, path: str, target: str | None = None, key:
 def ingest_json(spark: SparkSession, path: str, target: str | None = None, key: str = "file_id") -> DataFrame:
     """JSON Lines files laid out as ``<key>=<id>/...``, one table per file plus a quarantine of bad lines.
 
-    The files are read in one pass with one inferred nested schema. Lines that
-    are not one JSON object (blank lines excepted) go to ``<target>/quarantine``
-    with their file and line number; parsed records are written partitioned
-    by ``key``, so each file's records form their own table under
+    Every line is classified once. Lines that are not one JSON object (blank lines
+    excepted) go to ``<target>/quarantine`` with their file and line number. The
+    valid ones are parsed with one inferred nested schema and written partitioned by
+    ``key``, so each file's records form their own table under
     ``<target>/records/<key>=<id>``. Returns the records read back.
     """
     target = target or new_output_dir(spark, "ingest_json")
-    raw = number_lines(readers.scan_text(spark, path))
-    status = jsonlines.line_status(F.col("value"))
-    raw.where(status == "corrupt").select(F.col(key).cast("bigint").alias(key), "line_no", F.col("value").alias("raw")) \
-        .write.parquet(f"{target}/quarantine")
-    records = readers.scan_json(spark, path, **{k: v for k, v in jsonlines.STRICT_JSON.items() if k != "mode"})
-    good = records.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record") \
-        if "_corrupt_record" in records.columns else records
-    good.write.partitionBy(key).parquet(f"{target}/records")
+    value = jsonlines.trimmed(F.col("value"))
+    lines = number_lines(readers.scan_text(spark, path)).select(F.col(key).cast("bigint").alias(key), "line_no", "value", jsonlines.line_status(F.col("value")).alias("status"))
+    lines.write.partitionBy("status").parquet(f"{target}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{target}/lines")
+    lines.where("status = 'corrupt'").select(key, "line_no", F.col("value").alias("raw")).write.parquet(f"{target}/quarantine")
+    lines.where("status = 'valid'").select(key, value.alias("value")).write.partitionBy(key).text(f"{target}/valid")
+    records = readers.scan_json(spark, f"{target}/valid", lineSep="\n", **{k: v for k, v in jsonlines.STRICT_JSON.items() if k != "mode"})
+    records.write.partitionBy(key).parquet(f"{target}/records")
     return spark.read.parquet(f"{target}/records")

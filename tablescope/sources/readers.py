@@ -11,18 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablescope.functions import col_of
+
 # Declared formats the loader knows, each mapped to Spark's source name.
 READERS = {"csv": "csv", "json": "json", "txt": "text", "text": "text", "parquet": "parquet"}
 
 
-def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, **options) -> DataFrame:
-    """CSV files with a header row: names from the header, types inferred from the values unless ``schema`` is given."""
+def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
+             types: dict[str, str] | None = None, **options) -> DataFrame:
+    """CSV files with a header row: names from the header, types inferred from the values unless ``schema`` is given.
+
+    ``types`` names columns whose type is known, such as ids that happen to be
+    small: they are read as that type, the others as inferred.
+    """
     reader = spark.read.option("header", "true").options(**options)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns({name: col_of(name).cast(t) for name, t in types.items()}) if types else df
 
 
 def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
@@ -47,7 +55,7 @@ def scan_text(spark: SparkSession, path: str | list[str], line_sep: str = "\n",
     """
     df = spark.read.option("lineSep", line_sep).options(**options).text(path)
     if line_sep == "\n":
-        df = df.withColumn("value", F.regexp_replace("value", "\r$", ""))
+        df = df.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
     return df
 
 

@@ -7,7 +7,9 @@ caller's folder and writes each micro-batch with ``foreachBatch`` into its own
 stopped at any point and restarted on the same checkpoint therefore neither
 loses nor repeats rows: the checkpoint says which batches are committed, a
 replayed batch rewrites exactly the folder it wrote before, and the state
-remembers every key already emitted.
+remembers every key already emitted, for good: a delayed file or a backfill is
+never dropped as too late. That state grows with the stream, so a long-running
+session should keep it on disk (the RocksDB state store).
 
 Jobs whose result is a small rollup (stations by day, months) emit the whole
 rollup each batch and the newest batch is the answer. Jobs keyed by an
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescope.functions import day_of, exact_mean, trunc_month
+from tablescope.functions import day_of, mean_of, trunc_month
 from tablescope.operators.runs import END_EVENTS
 from tablescope.sources.landing import ACCEPTED_EXTENSIONS, extension_of
 
@@ -106,21 +108,19 @@ def watch_landing_zone(notifications: DataFrame, target: str, checkpoint: str,
 # ---- sensor readings ----------------------------------------------------------------------
 
 
-def sensor_stream_daily(readings: DataFrame, target: str, checkpoint: str, resend_window: str = "1 day",
-                        available_now: bool = True) -> StreamingQuery:
+def sensor_stream_daily(readings: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per station and UTC day of reading: distinct readings and mean temperature, late rows included.
 
     A gateway re-send repeats every column but ``reading_id``, including the
-    arrival stamp, and arrives next to the original; re-sends are dropped with
-    state kept for ``resend_window`` of arrival time. Readings that are late
-    by their own read time still update their day, because the daily state
-    is never expired.
+    arrival stamp, and is counted once however late it comes. Readings that
+    are late, or land in a delayed file, still update their day: neither the
+    seen readings nor the days ever expire.
     """
     others = [c for c in readings.columns if c != "reading_id"]
-    unique = readings.withWatermark("received_at", resend_window).dropDuplicates(others)
+    unique = readings.dropDuplicates(others)
     daily = unique.groupBy("station_code", day_of(unique, "read_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        exact_mean(F.col("temperature"), T.DoubleType()).alias("temperature_avg"),
+        mean_of(F.col("temperature"), T.DoubleType()).alias("temperature_avg"),
     )
     return _start(daily, target, checkpoint, "complete", available_now, "sensor_stream_daily")
 
@@ -128,14 +128,13 @@ def sensor_stream_daily(readings: DataFrame, target: str, checkpoint: str, resen
 # ---- invoices -----------------------------------------------------------------------------
 
 
-def invoice_stream_monthly(lines: DataFrame, target: str, checkpoint: str, redelivery_window: str = "1 day",
-                           available_now: bool = True) -> StreamingQuery:
+def invoice_stream_monthly(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per UTC month of invoice date: distinct lines and total quantity, late lines included.
 
     Re-delivered lines are exact copies (same ``line_id`` and arrival stamp)
-    and are dropped with state kept for ``redelivery_window`` of arrival time.
+    and are counted once however late they come.
     """
-    unique = lines.withWatermark("loaded_at", redelivery_window).dropDuplicates(["line_id", "loaded_at"])
+    unique = lines.dropDuplicates(["line_id", "loaded_at"])
     dated = unique.where(F.col("invoice_date").isNotNull())
     monthly = dated.groupBy(trunc_month(day_of(dated, "invoice_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -144,15 +143,14 @@ def invoice_stream_monthly(lines: DataFrame, target: str, checkpoint: str, redel
     return _start(monthly, target, checkpoint, "complete", available_now, "invoice_stream_monthly")
 
 
-def invoice_incremental_load(lines: DataFrame, target: str, checkpoint: str, redelivery_window: str = "1 day",
-                             available_now: bool = True) -> StreamingQuery:
+def invoice_incremental_load(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Load invoice lines in arrival order into a table with one row per ``line_id``.
 
     Each batch appends only lines not seen before; re-delivered copies are
     merged away by the de-duplication state, and the committed batches in
     the checkpoint record the progress a restart resumes from.
     """
-    unique = lines.withWatermark("loaded_at", redelivery_window).dropDuplicates(["line_id", "loaded_at"])
+    unique = lines.dropDuplicates(["line_id", "loaded_at"])
     return _start(unique, target, checkpoint, "append", available_now, "invoice_incremental_load")
 
 
@@ -163,17 +161,14 @@ def _end(c: Column) -> Column:
     return F.when(F.col("event").isin(*END_EVENTS), c)
 
 
-def run_log_stream_pairing(events: DataFrame, target: str, checkpoint: str, copy_window: str = "1 day",
-                           available_now: bool = True) -> StreamingQuery:
+def run_log_stream_pairing(events: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pair the start and end events of each run into one row as they arrive.
 
-    Exact copies of an event are dropped (state kept for ``copy_window`` of
-    log time). The per-run state keeps runs whose end has not arrived yet, for
+    Copies of an event change no maximum. The per-run state keeps runs whose end has not arrived yet, for
     as long as it takes; each batch emits the runs it changed, and the newest
     version of each run is its current row (outcome ``open`` until it ends).
     """
-    unique = events.withWatermark("logged_at", copy_window).dropDuplicates(["run_id", "event", "logged_at"])
-    runs = unique.groupBy("run_id").agg(
+    runs = events.groupBy("run_id").agg(
         F.max("job").alias("job"),
         F.max("file_id").alias("file_id"),
         F.max("workers").alias("workers"),

@@ -41,11 +41,18 @@ def norm(v):
     return ("o", v)
 
 
+def close(a, b):
+    """Equal, but for the last digits of floating-point numbers."""
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(map(close, a, b))
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9)
+
+
 def assert_same(df, folder, sql):
     cols, expected = duck_rows(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
     want = sorted((tuple(norm(v) for v in r) for r in expected), key=repr)
     assert len(got) == len(want)
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not close(a, b)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[0]}"

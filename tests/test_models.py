@@ -128,7 +128,7 @@ def test_itemsets_by_region_match_brute_force(spark, request, which):
     got = {}
     for r in models.survey_itemsets_by_region(spark, folder).collect():
         got.setdefault(r["region"], {})[tuple(r["items"])] = r["freq"]
-    survey = read_table(spark, folder, "survey_answers").withColumn("region", F.lower(F.trim("region_name")))
+    survey = read_table(spark, folder, "survey_answers").withColumn("region", F.lower(F.regexp_replace("region_name", r"^\s+|\s+$", "")))
     cols = [c for c in models.SURVEY_ITEM_COLUMNS if c != "region_name"]
     baskets = prepare.build_transactions(survey, cols, keep=["region"]).collect()
     by_region = {}
