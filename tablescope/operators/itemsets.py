@@ -149,3 +149,17 @@ def frequent_itemsets_by_group(baskets: DataFrame, group_col: str, items_col: st
         F.size("items").cast("int").alias("size"),
         "freq",
     )
+
+
+def association_rules_by_group(baskets: DataFrame, group_col: str, min_support: float = 0.05, min_confidence: float = 0.3) -> DataFrame:
+    """Rules with one consequent within each group, from the itemsets frequent at the group's own support."""
+    found = frequent_itemsets_by_group(baskets, group_col, min_support=min_support)
+    sizes = baskets.groupBy(F.col(group_col).cast("string").alias(group_col)).agg(F.count("*").alias("n"))
+    rules = found.where("size > 1").select(group_col, "items", "freq", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+    before = found.select(group_col, F.col("items").alias("antecedent"), F.col("freq").alias("n_before"))
+    after = found.where("size = 1").select(group_col, F.col("items")[0].alias("consequent"), F.col("freq").alias("n_after"))
+    rules = rules.join(before, [group_col, "antecedent"]).join(after, [group_col, "consequent"]).join(sizes, group_col)
+    confidence = F.col("freq") / F.col("n_before")
+    return rules.select(group_col, "antecedent", "consequent", confidence.alias("confidence"), (F.col("freq") / F.col("n")).alias("support"),
+                        (confidence / (F.col("n_after") / F.col("n"))).alias("lift")).where(F.col("confidence") >= min_confidence)
