@@ -53,6 +53,7 @@ class Encoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
+        self.size = tokenizer.get_vocab_size()
         self.plain = _Words(tokenizer)
         self.spaced = _Words(tokenizer, " ", self.plain)
 

@@ -3,7 +3,8 @@
 The documents are sorted by id across the files and their ids run on from one
 sequence to the next. Every record batch holds ``ids`` and ``mask`` as fixed-size
 lists, so a sequence is found by position in the mapped file and read without
-copying; ``mask`` is 0 on the padding at the end of a file. ``ends`` lists the
+copying; ``mask`` is false on the padding at the end of a file. Ids take two bytes
+when the vocabulary allows it, otherwise four. ``ends`` lists the
 documents that end in a sequence, with the place after their last id. A document
 lies in one file.
 """
@@ -29,21 +30,22 @@ FILES_SCHEMA = "path string, first_id long, n_docs long, n_tokens long"
 DOCS_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
-def stream_schema(length: int) -> pa.Schema:
+def stream_schema(length: int, kind: pa.DataType) -> pa.Schema:
+    """The columns of a file with sequences of ``length`` ids of type ``kind``."""
     end = pa.struct([pa.field("doc_id", pa.int64()), pa.field("end", pa.int32())])
-    return pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length), "ends": pa.list_(end)})
+    return pa.schema({"ids": pa.list_(kind, length), "mask": pa.list_(pa.bool_(), length), "ends": pa.list_(end)})
 
 
-def _batch(ids: np.ndarray, ends: list[tuple[int | None, int]], length: int) -> pa.RecordBatch:
+def _batch(ids: np.ndarray, ends: list[tuple[int | None, int]], schema: pa.Schema) -> pa.RecordBatch:
     """Sequences from ``ids``, the last one padded; ``ends`` count from the first id."""
+    length, kind = schema.field("ids").type.list_size, schema.field("ids").type.value_type
     rows = -(-len(ids) // length)
-    padded, mask = np.zeros(rows * length, np.uint32), np.zeros(rows * length, np.uint8)
-    padded[:len(ids)], mask[:len(ids)] = ids, 1
+    padded, mask = np.zeros(rows * length, kind.to_pandas_dtype()), np.arange(rows * length) < len(ids)
+    padded[:len(ids)] = ids
     in_row: list[list[dict]] = [[] for _ in range(rows)]
     for doc_id, end in ends:
         row = (end - 1) // length
         in_row[row].append({"doc_id": doc_id, "end": end - row * length})
-    schema = stream_schema(length)
     return pa.record_batch([pa.FixedSizeListArray.from_arrays(pa.array(padded), length),
                             pa.FixedSizeListArray.from_arrays(pa.array(mask), length), pa.array(in_row, schema.field("ends").type)], schema=schema)
 
@@ -53,12 +55,13 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, first_id, n_docs, total = encoder(tokenizer), None, 0, 0
+        schema = stream_schema(length, pa.uint16() if max(encode.size, end_id + 1) <= 1 << 16 else pa.uint32())
         store, base = fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
         # A name of its own for every attempt: only files of attempts that ended well are listed.
         name = f"{uuid.uuid4().hex}.arrows"
         held, ends = bytearray(), []
-        with store.open_output_stream(f"{base}/{name}") as sink, pa.ipc.new_stream(sink, stream_schema(length)) as out:
+        with store.open_output_stream(f"{base}/{name}") as sink, pa.ipc.new_stream(sink, schema) as out:
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                     held += encode(text.as_py() or "") + last
@@ -67,12 +70,12 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int):
                     n_docs += 1
                     if len(held) >= block:
                         cut = len(held) // (4 * length) * length
-                        out.write_batch(_batch(np.frombuffer(bytes(held[:4 * cut]), "<u4"), [e for e in ends if e[1] <= cut], length))
+                        out.write_batch(_batch(np.frombuffer(bytes(held[:4 * cut]), "<u4"), [e for e in ends if e[1] <= cut], schema))
                         ends = [(d, e - cut) for d, e in ends if e > cut]
                         total += cut
                         del held[:4 * cut]
             if held:
-                out.write_batch(_batch(np.frombuffer(bytes(held), "<u4"), ends, length))
+                out.write_batch(_batch(np.frombuffer(bytes(held), "<u4"), ends, schema))
                 total += len(held) // 4
         if n_docs:
             yield pa.record_batch({"path": [f"{folder}/{name}"], "first_id": pa.array([first_id], pa.int64()), "n_docs": [n_docs], "n_tokens": [total]})
@@ -101,14 +104,14 @@ def _documents(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
     with source, pa.ipc.open_stream(source) as batches:
         begun: list[np.ndarray] = []
         for batch in batches:
-            ids, mask = (batch[c].flatten().to_numpy() for c in ("ids", "mask"))
+            ids, mask = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask"))
             length, at = batch["ids"].type.list_size, 0
             for row, ends in enumerate(batch["ends"].to_pylist()):
                 for e in ends:
                     stop = row * length + e["end"]
                     yield e["doc_id"], np.concatenate([*begun, ids[at:stop]])
                     begun, at = [], stop
-            begun.append(ids[at:][mask[at:] == 1].copy())
+            begun.append(ids[at:][mask[at:]])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,7 +98,7 @@ def test_token_files_hold_equal_sequences(spark):
     for f in files:
         with pa.memory_map(f.path.removeprefix("file://").removeprefix("file:")) as source:
             table = pa.ipc.open_stream(source).read_all()
-        assert table.schema == tokenfiles.stream_schema(64)
+        assert table.schema == tokenfiles.stream_schema(64, pa.uint16())
         assert sum(map(sum, table["mask"].to_pylist())) == f.n_tokens
 
 
