@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tablescope.functions import mean_of
+from tablescope.functions import col_of, mean_of
 
-from tablescope.operators.prepare import assemble_features
+from tablescope.operators.prepare import assemble_features, drop_incomplete
 from tablescope.operators.schema import NUMERIC, columns_by_role
 
 
@@ -92,3 +92,26 @@ def regression_metrics(df: DataFrame, feature_columns: Sequence[str] | None = No
         F.when(sst == 0, F.lit(float("nan"))).otherwise(F.lit(1.0) - F.col("sse") / sst).alias("r2"),
         F.sqrt(F.col("sse") / F.col("n_rows")).alias("rmse"),
     )
+
+
+def save_fit(fit: RegressionFit, path: str) -> str:
+    """Write the fit as a small table: each feature's coefficient and training mean, and a last term without name.
+
+    That term is the prediction where every feature is at its mean. Kept this way,
+    identifier-like features lose no digits when predicting.
+    """
+    rows = [(fit.label_column, name, c, mean) for name, c, mean in zip(fit.feature_columns, fit.coefficients(), fit.offsets)]
+    rows.append((fit.label_column, None, float(fit.model.intercept), None))
+    table = fit.training.sparkSession.createDataFrame(rows, "label_column string, term string, coefficient double, mean double")
+    table.coalesce(1).write.parquet(path)
+    return path
+
+
+def predict(df: DataFrame, path: str, prediction: str = "predicted") -> DataFrame:
+    """Rows of ``df`` whose features are all present and finite, with the value that the fit saved at ``path`` gives."""
+    terms = df.sparkSession.read.parquet(path).collect()
+    value = F.lit(next(t["coefficient"] for t in terms if t["term"] is None))
+    features = [t for t in terms if t["term"] is not None]
+    for t in features:
+        value = value + F.lit(t["coefficient"]) * (col_of(t["term"]).cast("double") - F.lit(t["mean"]))
+    return drop_incomplete(df, [t["term"] for t in features], finite=True).withColumn(prediction, value)

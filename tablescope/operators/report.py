@@ -12,14 +12,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import clustering, itemsets, prepare, profiling, regression, timeseries
 from tablescope.operators.schema import CATEGORICAL, NUMERIC, TEMPORAL, columns_by_role
+from tablescope.sources.readers import load_data
+from tablescope.sources.workspace import new_output_dir, written
 
 JOBS = ("regression", "kmeans", "fpgrowth", "timeseries_aggregation")
-APPLICABILITY_COLUMNS = "table_name string, job string, applies boolean, reason string"
+CHOICE_COLUMNS = "analysis string, reason string, columns_used array<string>, rows_used bigint"
 
 
 def _reasons(roles: dict[str, list[str]], complete: F.Column, k: int) -> list[tuple[str, F.Column]]:
@@ -58,10 +60,35 @@ def job_applicability_of_tables(tables: dict[str, DataFrame], k: int = 3) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def _payload(df: DataFrame) -> str:
-    """A small, bounded result as a JSON array of its rows (NULL fields kept, NaN quoted)."""
-    row = df.agg(F.to_json(F.collect_list(F.struct(*[F.col(f"`{c}`") for c in df.columns])),
-                           {"ignoreNullFields": "false"}).alias("j")).first()
+def analysis_choices(df: DataFrame, k: int = 3) -> DataFrame:
+    """What each analysis works on: its columns in order and the number of rows it uses, from one scan.
+
+    Regression and k-means take all numeric columns (the last is the regression's label)
+    and time aggregation the first temporal and the first numeric one, on the rows where
+    these are present and finite; itemsets take all categorical columns of all rows. An
+    analysis that is skipped has a ``reason`` instead.
+    """
+    roles = columns_by_role(df)
+    timed = roles[TEMPORAL][:1] + roles[NUMERIC][:1]
+    counted = df.agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(prepare.complete_condition(df, roles[NUMERIC])).alias("complete"),
+        F.count_if(prepare.complete_condition(df, roles[NUMERIC], finite=True)).alias("finite"),
+        F.count_if(prepare.complete_condition(df, timed, finite=True)).alias("timed"),
+    )
+    used = ((roles[NUMERIC], "finite"), (roles[NUMERIC], "finite"), (roles[CATEGORICAL], "all"), (timed, "timed"))
+    rows = [
+        F.struct(F.lit(job).alias("analysis"), reason.alias("reason"),
+                 F.when(reason.isNull(), F.array(*map(F.lit, columns)).cast("array<string>")).alias("columns_used"),
+                 F.when(reason.isNull(), F.col(n)).alias("rows_used"))
+        for (job, reason), (columns, n) in zip(_reasons(roles, F.col("complete"), k), used)
+    ]
+    return counted.select(F.inline(F.array(*rows)))
+
+
+def _payload(df: DataFrame, ordered: bool = False) -> str:
+    """A small, bounded result as a JSON array of its rows (NULL fields kept, NaN quoted), by its first columns if ``ordered``."""
+    rows = F.collect_list(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    row = df.agg(F.to_json(F.sort_array(rows) if ordered else rows, {"ignoreNullFields": "false"}).alias("j")).first()
     return row["j"] if row and row["j"] is not None else "[]"
 
 
@@ -78,7 +105,8 @@ def analyze_table(df: DataFrame, k: int = 3, seed: int = 42, min_support: float
                   parallel: int = 5) -> list[tuple[str, str]]:
     """Profile a table and run every analysis it supports.
 
-    Returns ``(section, payload)`` pairs; each payload is JSON. The input is
+    Returns ``(section, payload)`` pairs; each payload is JSON. ``analyses`` names
+    the columns and rows each analysis used, or why it was skipped. The input is
     not cached: each analysis reads only the columns it needs (Parquet prunes
     the rest), and the iterative fits cache their own narrow feature rows,
     so a table is never held whole in executor memory. The analyses are
@@ -90,7 +118,8 @@ def analyze_table(df: DataFrame, k: int = 3, seed: int = 42, min_support: float
     """
     start = time.perf_counter() if start is None else start
     roles = columns_by_role(df)
-    checks = {r["job"]: r["reason"] for r in job_applicability(df, k).collect()}
+    choices = [r.asDict() for r in analysis_choices(df, k).collect()]
+    checks = {c["analysis"]: c["reason"] for c in choices}
 
     def run_regression() -> str:
         fit = regression.fit_regression(df)
@@ -101,15 +130,48 @@ def analyze_table(df: DataFrame, k: int = 3, seed: int = 42, min_support: float
         baskets = prepare.build_transactions(df, roles[CATEGORICAL])
         return _payload(itemsets.top_itemsets(itemsets.frequent_itemsets(baskets, min_support=min_support), top_n))
 
+    def run_kmeans() -> str:
+        clusters = _payload(clustering.cluster_profile(clustering.fit_kmeans(df, None, k, seed)), ordered=True)
+        return json.dumps({"k": k, "clusters": json.loads(clusters)})
+
+    def run_timeseries() -> str:
+        finite = prepare.drop_incomplete(df, roles[TEMPORAL][:1] + roles[NUMERIC][:1], finite=True)
+        return _payload(timeseries.timeseries_auto(finite, max_days=max_days), ordered=True)
+
     tasks = [
-        ("profile", None, lambda: _payload(profiling.profile_table(df))),
+        ("analyses", None, lambda: json.dumps(choices)),
+        ("profile", None, lambda: _payload(profiling.profile_table(df), ordered=True)),
         ("regression", checks["regression"], run_regression),
-        ("kmeans", checks["kmeans"], lambda: _payload(clustering.kmeans_auto(df, k, seed))),
+        ("kmeans", checks["kmeans"], run_kmeans),
         ("fpgrowth", checks["fpgrowth"], run_itemsets),
-        ("timeseries_aggregation", checks["timeseries_aggregation"],
-         lambda: _payload(timeseries.timeseries_auto(df, max_days=max_days))),
+        ("timeseries_aggregation", checks["timeseries_aggregation"], run_timeseries),
     ]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         out = list(pool.map(lambda t: _section(*t), tasks))
     out.append(("execution_time_seconds", json.dumps(round(time.perf_counter() - start, 3))))
     return out
+
+
+def analyze_file(spark: SparkSession, path: str, declared_format: str, target: str | None = None, k: int = 3, seed: int = 42,
+                 **options) -> dict:
+    """Load a file by its declared format, run the whole analysis and write the report as one JSON object.
+
+    The file is parsed once and stored as Parquet, which every analysis then reads.
+    Returns the report, which is also written under ``target`` (a new folder of the
+    shared one by default, named in the report as ``report_path``). ``options`` go to the reader.
+    """
+    start = time.perf_counter()
+    df = written(load_data(spark, path, declared_format, **options), "uploaded-file")
+    target = target or new_output_dir(spark, "file-report")
+    report = {"path": path, "format": declared_format, "report_path": target}
+    report |= {section: json.loads(payload) for section, payload in analyze_table(df, k, seed, start=start)}
+    spark.createDataFrame([(json.dumps(report),)], "value string").coalesce(1).write.text(target)
+    return report
+
+
+def analyze_files(spark: SparkSession, files: dict[str, str], **options) -> DataFrame:
+    """Analyse one file per declared format (``files`` maps format to path); returns what each analysis used."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        reports = list(pool.map(lambda f: analyze_file(spark, f[1], f[0], **options), files.items()))
+    rows = [(r["format"], c["analysis"], c["reason"], c["columns_used"], c["rows_used"]) for r in reports for c in r["analyses"]]
+    return spark.createDataFrame(rows, f"format string, {CHOICE_COLUMNS}")

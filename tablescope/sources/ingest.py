@@ -53,14 +53,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_text(spark: SparkSession, path: str, target: str | None = None, key: str = "file_id") -> DataFrame:
-    """Text files laid out as ``<key>=<id>/...`` written as one table of (key, line_no, value).
+    """Text files named ``<id>.txt``, or laid out as ``<key>=<id>/...``, written as one table of (key, line_no, value).
 
     Blank lines are rows; a line ends at a line feed, and a carriage return
     before it is dropped.
     """
     lines = number_lines(readers.scan_text(spark, path))
     target = target or new_output_dir(spark, "ingest_text")
-    lines.select(F.col(key).cast("bigint").alias(key), "line_no", "value").write.parquet(target)
+    name = F.substring_index(F.substring_index("source_path", "/", -1), ".", 1)
+    file_id = F.col(key) if key in lines.columns else name
+    lines.select(file_id.cast("bigint").alias(key), "line_no", "value").write.parquet(target)
     return spark.read.parquet(target)
 
 
