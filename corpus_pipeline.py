@@ -1,13 +1,13 @@
 """From a table of documents to packed training sequences.
 
 Toxic documents go, lines that many documents share are cut, one document of each group
-of near duplicates stays, sources are evened out, and what is left is packed. Every stage
+of near duplicates stays, small sources are repeated, and all of it is packed. Every stage
 takes the documents that the stage before it kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm import jobs, lines, minhash, mixture, packing, toxicity
@@ -31,9 +31,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Four fifths of the text, as even over the sources of each language as they allow; no document comes twice."""
-    languages = {("", lang): float(n) for lang, n in docs.groupBy(F.coalesce("lang", F.lit(""))).agg(F.sum(mixture.about_tokens())).collect()}
-    return mixture.mix(docs, languages, share=0.8).select(docs.columns)
+    """Every document once or twice: sources with less text than the largest of their language are repeated to come closer to it."""
+    epochs = 2
+    source = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]
+    has = docs.groupBy(*source).agg(F.sum(mixture.about_tokens()).alias("has")).withColumn("largest", F.max("has").over(Window.partitionBy("lang")))
+    languages = has.groupBy("lang").agg(F.sum("has").alias("has"), F.sum(F.least(F.col("has") * epochs, "largest")).alias("wanted")).collect()
+    share = sum(r.wanted for r in languages) / max(1, sum(r.has for r in languages))
+    return mixture.mix(docs, {("", r.lang): float(r.wanted) for r in languages}, share, epochs).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
