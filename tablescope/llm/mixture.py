@@ -77,9 +77,10 @@ def mix(docs: DataFrame, weights: Mapping[tuple[str, ...], float] | None = None,
     named weigh 1, and 0 leaves a node out. The budget is ``share`` of all tokens in
     ``docs``. No leaf is read more than ``max_epochs`` times, so less than the budget comes
     when there is too little text. A level that ``docs`` lacks, and a null in one, is a
-    node with an empty name. The prefix ends before the document that would exceed the
-    budget; rows that repeat both id and text are taken together. ``tokens`` counts a
-    document's tokens, by default from its bytes. An own column ``epoch`` is replaced.
+    node with an empty name. The prefix ends with the document that reaches the budget, so a
+    leaf with a budget is never empty; rows that repeat both id and text are taken together.
+    ``tokens`` counts a document's tokens, by default from its bytes. An own column
+    ``epoch`` is replaced.
     """
     docs = without(docs, "epoch")
     have = {c.lower() for c in docs.columns}
@@ -94,15 +95,16 @@ def mix(docs: DataFrame, weights: Mapping[tuple[str, ...], float] | None = None,
     leaves = slices.groupBy("path", "leaf").agg(F.sum("tokens").alias("available"))
     given = budgets(leaves.select("path", (F.col("available") * max_epochs).alias("capacity")), share * total, weights or {}, len(levels))
     given = leaves.join(given, "leaf").withColumn("epochs", F.floor(F.col("budget") / F.col("available") + 1e-9))
-    given = written(given.select("leaf", "epochs", F.greatest(F.col("budget") - F.col("epochs") * F.col("available"), F.lit(0.0)).alias("rest")), "mixture-budgets")
+    rest = F.col("budget") - F.col("epochs") * F.col("available")
+    # What rounding leaves of a budget of whole epochs must not take a document.
+    given = written(given.select("leaf", "epochs", F.when(rest > 1e-9 * F.col("budget"), rest).otherwise(0.0).alias("rest")), "mixture-budgets")
 
-    # The slice in which the prefix ends, and the last place in it that still fits.
+    # The slice in which the prefix ends, and the first place in it that reaches the budget.
     before = F.coalesce(F.sum("tokens").over(Window.partitionBy("leaf").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = slices.select("leaf", "slice", "tokens", before.alias("before")).join(given, "leaf").where("before <= rest and before + tokens > rest")
+    last = slices.select("leaf", "slice", "tokens", before.alias("before")).join(given, "leaf").where("before < rest and before + tokens >= rest")
     inside = rows.select("leaf", "slice", "place", "tokens").join(last.select("leaf", "slice", "before", "rest"), ["leaf", "slice"])
     so_far = F.sum("tokens").over(Window.partitionBy("leaf", "slice").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    fits = inside.withColumn("so_far", F.col("before") + so_far).where("so_far <= rest").groupBy("leaf").agg(F.max("place").alias("fits"))
-    ends = last.join(fits, "leaf", "left").select("leaf", F.coalesce("fits", F.shiftleft("slice", SLICE_BITS) - 1).alias("last_place"))
+    ends = inside.withColumn("so_far", F.col("before") + so_far).where("so_far >= rest").groupBy("leaf").agg(F.min("place").alias("last_place"))
     chosen = written(given.join(ends, "leaf", "left").select("leaf", "epochs", F.coalesce("last_place", F.lit(-1)).alias("last_place")), "mixture-chosen")
 
     copies = (F.col("chosen.epochs") + (order <= F.col("chosen.last_place")).cast("int")).cast("int")

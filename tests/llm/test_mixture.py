@@ -38,12 +38,20 @@ def test_chosen_documents_fill_their_budgets(spark, epochs):
         chosen["", r.lang or "", r.source] += r.tokens
         times[r.doc_id].append(r.epoch)
     want = budgets(spark, {k: n * epochs for k, n in available.items()}, 0.5 * sum(available.values()), {("", "en"): 4})
-    assert all(0 <= want[k] - chosen[k] <= 23 for k in available)
+    assert all(0 <= chosen[k] - want[k] < 23 for k in available)
     assert all(sorted(t) == list(range(len(t))) and len(t) <= epochs for t in times.values())
     again = mixture.mix(docs, {("", "en"): 4}, 0.5, epochs, seed=1).select("doc_id", "epoch")
     assert sorted(map(tuple, again.collect())) == sorted((r.doc_id, r.epoch) for r in got)
 
 
+def test_no_source_with_a_budget_is_empty(spark):
+    rows = [(0, "x" * 4000, "single"), *((i, "x" * (40_000 if i == 1 else 40), "uneven") for i in range(1, 9))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        assert {r.source for r in mixture.mix(docs, share=0.05, seed=seed).collect()} == {"single", "uneven"}
+    assert {r.source for r in mixture.mix(docs, {("", "", "single"): 0}, 0.05).collect()} == {"uneven"}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS, source="one")
     assert sorted(map(str, mixture.mix(docs).drop("epoch").collect())) == sorted(map(str, docs.collect()))
