@@ -164,18 +164,19 @@ def _choose(terms: list[str], rows: Iterable) -> list[str]:
 def fit_lexicon(labelled: DataFrame, per_label: int = 5000, candidates: int = 2000) -> Lexicon:
     """Learn a lexicon from ``text`` and ``toxic`` (0 or 1; other rows are left out).
 
-    A sample of about ``per_label`` rows of each label is used, chosen by a hash of
-    the text, and the ``candidates`` stems most associated with toxic rows are looked
-    at. Without toxic or without clean rows the lexicon has its common insults only.
+    A sample of about ``per_label`` distinct texts of each label is used, chosen by a hash
+    of the text, and the ``candidates`` stems most associated with toxic rows are looked
+    at. A text counts once per label however often it occurs. Without toxic or without clean rows the lexicon has its common insults only.
     """
     labelled = labelled.where("text is not null").select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     labelled = written(labelled, "labelled-texts")
     base = {fold(w).rstrip(): BASE_WEIGHT for w in INSULTS}
-    n = dict(labelled.groupBy("toxic").count().collect())
+    place = F.xxhash64("text")
+    n = dict(labelled.select("toxic", place.alias("place")).distinct().groupBy("toxic").count().collect())
     if len(n) < 2:
         return Lexicon(base)
     share = F.when(F.col("toxic") == 1, per_label / n[1]).otherwise(per_label / n[0])
-    sample = written(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)), "labelled-sample")
+    sample = written(labelled.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).distinct(), "labelled-sample")
     n = {0: 0, 1: 0} | dict(sample.groupBy("toxic").count().collect())
 
     odds = F.log((F.col("t") + 0.5) / (n[1] + 1.0)) - F.log((F.col("c") + 0.5) / (n[0] + 1.0))
