@@ -97,11 +97,37 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, length:
     return written(ordered.mapInArrow(_write(folder, tokenizer, end_id, length), FILES_SCHEMA), "token-file-list")
 
 
+def _opened(path: str) -> pa.NativeFile:
+    store, name = fs.FileSystem.from_uri(path)
+    return pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_stream(name)
+
+
+class Sequences:
+    """The sequences of one file by position, each as its ids and mask.
+
+    A local file is mapped and only the sequences asked for are read; from another
+    store the file is loaded whole.
+    """
+
+    def __init__(self, path: str):
+        with _opened(path) as source, pa.ipc.open_stream(source) as batches:
+            self._batches = list(batches)
+        self._starts = np.cumsum([0, *(b.num_rows for b in self._batches)])
+
+    def __len__(self) -> int:
+        return int(self._starts[-1])
+
+    def __getitem__(self, position: int) -> tuple[np.ndarray, np.ndarray]:
+        if not 0 <= position < len(self):
+            raise IndexError(position)
+        i = int(np.searchsorted(self._starts, position, "right")) - 1
+        row = self._batches[i].slice(position - int(self._starts[i]), 1)
+        return row["ids"].flatten().to_numpy(), row["mask"].flatten().to_numpy(zero_copy_only=False)
+
+
 def _documents(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
     """Every document of a file with its ids, read one record batch at a time."""
-    store, name = fs.FileSystem.from_uri(path)
-    source = pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_stream(name)
-    with source, pa.ipc.open_stream(source) as batches:
+    with _opened(path) as source, pa.ipc.open_stream(source) as batches:
         begun: list[np.ndarray] = []
         for batch in batches:
             ids, mask = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask"))

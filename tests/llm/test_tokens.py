@@ -102,6 +102,22 @@ def test_token_files_hold_equal_sequences(spark):
         assert sum(map(sum, table["mask"].to_pylist())) == f.n_tokens
 
 
+def test_sequences_by_position(spark):
+    rows = [(i, LONG[i:50_000]) for i in range(6)]
+    files = tokenfiles.write_token_files(documents(spark, rows).coalesce(1), jobs.tokenizer_file(FILES[0]), 0, 16)
+    path, n_tokens = files.orderBy("first_id").select("path", "n_tokens").first()
+    sequences, tokenizer = tokenfiles.Sequences(path), plain_tokenizer(FILES[0])
+    want = [i for _, text in rows for i in [*ids_of(tokenizer, text), 0]][:n_tokens]
+    assert len(sequences) == -(-n_tokens // 16) > tokenfiles.BATCH_SEQUENCES
+    for at in random.Random(5).sample(range(len(sequences)), 200) + [0, len(sequences) - 1]:
+        ids, mask = sequences[at]
+        assert len(ids) == len(mask) == 16
+        assert ids[mask].tolist() == want[16 * at:16 * at + 16]
+    for outside in (-1, len(sequences)):
+        with pytest.raises(IndexError):
+            sequences[outside]
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_token_job(spark, data_root, folder):
     tokenizer = plain_tokenizer(FILES[0])
