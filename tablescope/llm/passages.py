@@ -1,12 +1,11 @@
 """Substring de-duplication: passages of ``length`` words or more that occur elsewhere are cut.
 
-The scheme is a relative Lempel-Ziv parse. Every text is split into reference
-blocks at content-defined places: among the short word sequences inside each
+Every text is split into blocks at content-defined places: among the short word sequences inside each
 window of ``length`` words the one with the smallest hash is the window's anchor,
 and the windows that share an anchor form one block. Equal passages therefore
 give equal blocks wherever they stand. All blocks of all documents are indexed by
-anchor; a block whose whole content is indexed elsewhere is a factor, and its
-windows are repeated. At the boundaries of factors blocks share an anchor but not
+anchor; the windows of a block whose whole content is indexed elsewhere are
+repeated. Where a repeated passage begins or ends, blocks share an anchor but not
 their whole content; only there the windows are compared one by one. The result
 is the exact set of repeated windows, no pair of occurrences is ever formed, and a
 passage in every document is reduced per task before any shuffle.
