@@ -48,17 +48,20 @@ class _Words(dict):
 
 
 class Encoder:
-    """Encodes texts with the tokenizer stored at ``path``; special tokens inside a text are ordinary text."""
+    """Encodes texts with the tokenizer stored at ``path``, special tokens inside a text as the library does."""
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
         self.size = tokenizer.get_vocab_size()
+        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(added), re.IGNORECASE) if added else None
         self.plain = _Words(tokenizer)
         self.spaced = _Words(tokenizer, " ", self.plain)
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if self.special and self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.replace("\n", " \n").split(" ")
         if not _BLANK.search(first):
             try:

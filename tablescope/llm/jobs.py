@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import crosspolytope, hamming, lines, minhash, packing, passages, tokenfiles, toxicity
+from tablescope.llm import crosspolytope, hamming, lines, minhash, packing, passages, tokencounts, tokenfiles, toxicity
 from tablescope.llm import languages as language_id
 from tablescope.llm import mixture as mixing
 from tablescope.plans.tables import read_table
@@ -61,6 +61,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return tokenfiles.read_documents(tokenfiles.write_token_files(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json")))
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether they are more than 512."""
+    return tokencounts.count_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages of 35 words and more that occur elsewhere."""
     return passages.digest(passages.cut_repeated_passages(_documents(spark, folder)))

@@ -12,6 +12,7 @@ before any shuffle.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def deliveries(docs: DataFrame, count: int = 4) -> list[DataFrame]:
 
     ``docs`` must be a plain read of Parquet files; anything else is one batch.
     """
-    files = sorted(docs.inputFiles())
+    files = sorted(map(unquote, docs.inputFiles()))  # listed as URLs
     groups = [files[i::count] for i in range(min(count, len(files)))]
     return [docs.sparkSession.read.schema(docs.schema).parquet(*group) for group in groups] or [docs]
 

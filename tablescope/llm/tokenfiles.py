@@ -12,9 +12,11 @@ lies in one file.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -50,13 +52,19 @@ def _batch(ids: np.ndarray, ends: list[tuple[int | None, int]], schema: pa.Schem
                             pa.FixedSizeListArray.from_arrays(pa.array(mask), length), pa.array(in_row, schema.field("ends").type)], schema=schema)
 
 
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path as Spark writes it, blanks and per cent signs unescaped, and the path in that store."""
+    local = re.fullmatch("(?:file:)?(?://)?(/.*)", path, re.DOTALL)
+    return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
 def _write(folder: str, tokenizer: str, end_id: int, length: int):
     last, block = np.array([end_id], "<u4").tobytes(), 4 * length * BATCH_SEQUENCES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, first_id, n_docs, total = encoder(tokenizer), None, 0, 0
         schema = stream_schema(length, pa.uint16() if max(encode.size, end_id + 1) <= 1 << 16 else pa.uint32())
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _located(folder)
         store.create_dir(base, recursive=True)
         # A name of its own for every attempt: only files of attempts that ended well are listed.
         name = f"{uuid.uuid4().hex}.arrows"
@@ -92,13 +100,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0, length:
     PyArrow can write to.
     """
     folder = new_output_dir(docs.sparkSession, "token-files")
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+    folder = folder if re.match("[a-z0-9]+:", folder) else os.path.abspath(folder)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return written(ordered.mapInArrow(_write(folder, tokenizer, end_id, length), FILES_SCHEMA), "token-file-list")
 
 
 def _opened(path: str) -> pa.NativeFile:
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = _located(path)
     return pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_stream(name)
 
 

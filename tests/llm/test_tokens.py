@@ -21,15 +21,13 @@ def ids_of(tokenizer, text):
 
 
 def plain_tokenizer(name):
-    tokenizer = Tokenizer.from_file(jobs.tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(jobs.tokenizer_file(name))
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_encoder_equals_tokenizer(name):
     rng = random.Random(3)
-    alphabet = [" ", " ", "\n", "\t", "\x1c", " ", "　", "a", "The", "É", "́", "'s", "'", ".", "!!", "_", "1", "½", "中", "<|endoftext|>"]
+    alphabet = [" ", " ", "\n", "\t", "\x1c", " ", "　", "a", "The", "É", "́", "'s", "'", ".", "!!", "_", "1", "½", "中", "<|endoftext|>", "<|EndOfText|>"]
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(14))) for _ in range(5000)] + [t or "" for _, t in ODD_TEXTS]
     encoder, tokenizer = Encoder(jobs.tokenizer_file(name)), plain_tokenizer(name)
     for text in texts:
