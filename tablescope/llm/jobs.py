@@ -34,7 +34,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_lexicon(spark: SparkSession, folder: str) -> toxicity.Lexicon:
     """The lexicon learned from the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where("toxic is not null").where(~is_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.fit_lexicon(_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_lexicon(_documents(spark, folder), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters of other alphabets and digits
-used as letters become plain letters, everything else becomes a space. An
+Texts are folded first: lower case, accents joined with their letters, look-alike letters
+of other alphabets and digits used as letters become plain letters, invisible characters
+go, everything else becomes a space. An
 Aho-Corasick automaton then finds all terms of the lexicon in one pass. A term
 matches at the start of a word; terms inside an exception phrase don't count. The
 weights found are summed and divided by a slowly growing function of the length.
@@ -13,6 +14,7 @@ all weights from labelled documents.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -45,14 +47,25 @@ EXCEPTIONS = ("clown fish", "idiot proof", "pathetic fallacy", "trash bag", "tra
 BASE_WEIGHT = 3.0
 STEMS = range(4, 9)
 COVER = 3
+# A task passes its counts on when it holds so many.
+MOST_STEMS = 1 << 17
 
-_LETTERS = {ord(a): b for a, b in (LOOK_ALIKES | SUBSTITUTES).items()} | {
-    c: " " for c in range(128) if not chr(c).isalpha() and chr(c) not in SUBSTITUTES}
+
+class _Letters(dict):
+    """What each character is matched as, worked out when it first occurs."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = as_read = c if c.isalpha() else "" if unicodedata.category(c) in ("Mn", "Cf") else " "
+        return as_read
+
+
+_LETTERS = _Letters({ord(a): b for a, b in (LOOK_ALIKES | SUBSTITUTES).items()})
 
 
 def fold(text: str) -> str:
     """``text`` as it is matched, with a space at either end."""
-    return f" {text.lower().translate(_LETTERS)} "
+    return f" {unicodedata.normalize('NFKC', text).lower().translate(_LETTERS)} "
 
 
 @dataclass(frozen=True)
@@ -109,14 +122,18 @@ def _stems(text: str) -> set[str]:
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        terms = list(toxic | clean)
+        return pa.record_batch({"term": pa.array(terms, pa.string()), "n_toxic": pa.array([toxic[t] for t in terms], pa.int64()), "n_clean": pa.array([clean[t] for t in terms], pa.int64())})
+
     toxic, clean = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
             (toxic if label else clean).update(_stems(text.as_py() or ""))
-    terms = list(toxic)
-    yield pa.record_batch({"term": pa.array(terms, pa.string()), "n_toxic": pa.array([toxic[t] for t in terms], pa.int64()), "n_clean": pa.array([clean[t] for t in terms], pa.int64())})
-    rest = [t for t in clean if t not in toxic]
-    yield pa.record_batch({"term": pa.array(rest, pa.string()), "n_toxic": pa.array([0] * len(rest), pa.int64()), "n_clean": pa.array([clean[t] for t in rest], pa.int64())})
+            if len(toxic) + len(clean) > MOST_STEMS:
+                yield counted()
+                toxic, clean = Counter(), Counter()
+    yield counted()
 
 
 def _find(terms: list[str]):
@@ -161,23 +178,32 @@ def _choose(terms: list[str], rows: Iterable) -> list[str]:
     return chosen
 
 
-def fit_lexicon(labelled: DataFrame, per_label: int = 5000, candidates: int = 2000) -> Lexicon:
-    """Learn a lexicon from ``text`` and ``toxic`` (0 or 1; other rows are left out).
+def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``text, toxic`` of about ``per_label`` distinct texts of each label, chosen by a hash of the text.
+
+    Only ids and hashes are joined with the labels; texts are fetched for the chosen rows alone.
+    """
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    docs = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("place"))
+    places = written(docs.select("doc_id", "place").join(labels, "doc_id").groupBy("toxic", "place").agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+    n = dict(places.groupBy("toxic").count().collect())
+    share = F.when(F.col("toxic") == 1, per_label / n.get(1, 1)).otherwise(per_label / n.get(0, 1))
+    chosen = places.where(F.pmod("place", F.lit(1 << 20)) < share * (1 << 20))
+    return written(docs.join(F.broadcast(chosen), ["doc_id", "place"]).select("text", "toxic").distinct(), "labelled-sample")
+
+
+def fit_lexicon(docs: DataFrame, labels: DataFrame, per_label: int = 5000, candidates: int = 2000) -> Lexicon:
+    """Learn a lexicon from the ``text`` of ``docs`` and the ``toxic`` (0 or 1; other rows are left out) of ``labels``, joined on ``doc_id``.
 
     A sample of about ``per_label`` distinct texts of each label is used, chosen by a hash
     of the text, and the ``candidates`` stems most associated with toxic rows are looked
     at. A text counts once per label however often it occurs. Without toxic or without clean rows the lexicon has its common insults only.
     """
-    labelled = labelled.where("text is not null").select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    labelled = written(labelled, "labelled-texts")
     base = {fold(w).rstrip(): BASE_WEIGHT for w in INSULTS}
-    place = F.xxhash64("text")
-    n = dict(labelled.select("toxic", place.alias("place")).distinct().groupBy("toxic").count().collect())
+    sample = _sample(docs, labels, per_label)
+    n = dict(sample.groupBy("toxic").count().collect())
     if len(n) < 2:
         return Lexicon(base)
-    share = F.when(F.col("toxic") == 1, per_label / n[1]).otherwise(per_label / n[0])
-    sample = written(labelled.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).distinct(), "labelled-sample")
-    n = {0: 0, 1: 0} | dict(sample.groupBy("toxic").count().collect())
 
     odds = F.log((F.col("t") + 0.5) / (n[1] + 1.0)) - F.log((F.col("c") + 0.5) / (n[0] + 1.0))
     counts = sample.mapInArrow(_count_stems, "term string, n_toxic long, n_clean long").groupBy("term").agg(F.sum("n_toxic").alias("t"), F.sum("n_clean").alias("c"))
