@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablescope.llm.components import components, roots
 from tablescope.llm.rows import KEY, key_columns, keyed, runs
-from tablescope.llm.wordhash import blocks, mix, runs_hash, word_hashes
+from tablescope.llm.wordhash import RUNS, blocks, grams_hash, mix, runs_hash, word_hashes
 from tablescope.sources.workspace import written
 
 CHUNKS, PLACES = 10, 5
@@ -41,6 +41,12 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     one shingle, a text without words has none.
     """
     words, at = word_hashes(texts, fold=True)
+    if len(texts) == 1 and len(words) > size:  # maybe very long: each hash takes the place of its first word
+        n = len(words) - size + 1
+        for i in range(0, n, RUNS):
+            words[i:min(i + RUNS, n)] = grams_hash(words[i:min(i + RUNS, n) + size - 1], size)
+        found = np.unique(words[:n])
+        return found, np.array([0, len(found)])
     n_words = np.diff(at)
     n = np.where(n_words >= size, n_words - size + 1, np.minimum(n_words, 1))
     text = np.repeat(np.arange(len(n)), n)
