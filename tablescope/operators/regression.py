@@ -1,9 +1,9 @@
 """Least-squares regression of the last numeric column on all the others.
 
-The fit is MLlib's ``LinearRegression`` with no regularisation: for up to
-4,096 features it solves the normal equations from one distributed pass that
-sums the Gram matrix, so the data never leaves the executors. Metrics are
-computed by one more aggregation over the fitted predictions.
+One distributed pass sums the cross products of the columns, so the data never leaves
+the executors, and the small system that is left is solved through its eigenvalues:
+columns that repeat each other get the same solution however the rows are partitioned.
+Metrics take one more aggregation.
 """
 
 from __future__ import annotations
@@ -11,32 +11,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tablescope.functions import col_of, mean_of
 
+from tablescope.operators.group_regression import cross_products, distance_from_fit, matrix_of, solve
 from tablescope.operators.prepare import assemble_features, drop_incomplete
 from tablescope.operators.schema import NUMERIC, columns_by_role
 
 
 @dataclass
 class RegressionFit:
+    """``training`` holds the complete rows as ``x``: features less their ``offsets``, then the label.
+
+    ``level`` is the prediction for a row whose features equal the offsets.
+    """
+
     label_column: str
     feature_columns: list[str]
-    model: LinearRegressionModel
+    weights: list[float]
+    level: float
     training: DataFrame
     offsets: list[float]
 
     def coefficients(self) -> list[float]:
-        return [float(x) for x in self.model.coefficients.toArray()]
+        return self.weights
 
     def intercept(self) -> float:
-        """Intercept in the original units: the fit was made on features shifted by their means."""
-        return float(self.model.intercept) - sum(c * o for c, o in zip(self.coefficients(), self.offsets))
+        """The prediction where every feature is 0."""
+        return self.level - sum(c * o for c, o in zip(self.weights, self.offsets))
 
 
 def default_columns(df: DataFrame) -> tuple[list[str], str]:
@@ -52,18 +57,18 @@ def fit_regression(df: DataFrame, feature_columns: Sequence[str] | None = None,
     if feature_columns is None or label_column is None:
         feature_columns, label_column = default_columns(df)
     assembled = assemble_features(df, feature_columns, label_column)
-    # Features are shifted by their exact means before the fit. The normal
-    # equations are accumulated as sums of squares, which lose every digit of
-    # an identifier-like column (large values, small spread) unless centred.
+    # Features are shifted by their exact means before products are summed, or an
+    # identifier-like column (large values, small spread) would lose all its digits.
     k = len(feature_columns)
     means = assembled.agg(*[mean_of(F.col("features")[i], DoubleType()).alias(f"m{i}") for i in range(k)]).first()
     offsets = [float(means[f"m{i}"] or 0.0) for i in range(k)]
-    shifted = F.array(*[F.col("features")[i] - F.lit(offsets[i]) for i in range(k)])
-    rows = assembled.select(array_to_vector(shifted).alias("features"), "label")
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-                          fitIntercept=True, solver="normal")
-    model = lr.fit(rows)
-    return RegressionFit(label_column, list(feature_columns), model, rows, offsets)
+    rows = assembled.select(F.array(*[F.col("features")[i] - F.lit(offsets[i]) for i in range(k)], F.col("label")).alias("x"))
+    sums = cross_products(rows, []).first()
+    if not sums["n_rows"]:
+        raise ValueError("regression needs a complete row")
+    weights = solve(matrix_of(sums["products"])).tolist()
+    level = sums["means"][-1] - sum(w * m for w, m in zip(weights, sums["means"]))
+    return RegressionFit(label_column, list(feature_columns), weights, level, rows, offsets)
 
 
 def regression_fit(df: DataFrame, feature_columns: Sequence[str] | None = None, label_column: str | None = None,
@@ -79,13 +84,9 @@ def regression_metrics(df: DataFrame, feature_columns: Sequence[str] | None = No
                        fit: RegressionFit | None = None) -> DataFrame:
     """One row: ``n_rows`` used, ``r2`` = 1 - SSE/SST (NaN for a constant label) and ``rmse`` = sqrt(SSE/n)."""
     fit = fit or fit_regression(df, feature_columns, label_column)
-    pred = fit.model.transform(fit.training)
-    err = F.col("label") - F.col("prediction")
-    agg = pred.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(err * err).alias("sse"),
-        F.var_pop("label").alias("var"),
-    )
+    zeros = [0.0] * len(fit.weights)
+    known = fit.training.select("x", F.array(*map(F.lit, [*zeros, fit.level])).alias("means"), F.array(*map(F.lit, fit.weights)).alias("coefficients"))
+    agg = known.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(distance_from_fit() ** 2).alias("sse"), F.var_pop(F.element_at("x", -1)).alias("var"))
     sst = F.col("var") * F.col("n_rows")
     return agg.select(
         "n_rows",
@@ -101,7 +102,7 @@ def save_fit(fit: RegressionFit, path: str) -> str:
     identifier-like features lose no digits when predicting.
     """
     rows = [(fit.label_column, name, c, mean) for name, c, mean in zip(fit.feature_columns, fit.coefficients(), fit.offsets)]
-    rows.append((fit.label_column, None, float(fit.model.intercept), None))
+    rows.append((fit.label_column, None, fit.level, None))
     table = fit.training.sparkSession.createDataFrame(rows, "label_column string, term string, coefficient double, mean double")
     table.coalesce(1).write.parquet(path)
     return path

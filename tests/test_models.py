@@ -100,6 +100,17 @@ def test_regression_matches_numpy(spark, sf_small):
     assert m["r2"] == pytest.approx(1 - np.sum(resid ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-6)
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_regression_on_repeated_columns(spark, partitions):
+    rng = np.random.default_rng(8)
+    a, b = rng.normal(size=(2, 300))
+    y = 3 * a - b + rng.normal(size=300)
+    df = spark.createDataFrame(np.c_[a, b, a, y].tolist(), "a double, b double, again double, y double").repartition(partitions)
+    got = [r["coefficient"] for r in regression.regression_fit(df).collect()]
+    want = np.linalg.lstsq(np.c_[a, b, a] - np.c_[a, b, a].mean(axis=0), y - y.mean(), rcond=None)[0]
+    assert np.allclose(got[:3], want, rtol=1e-9) and math.isclose(got[3], y.mean() - np.c_[a, b, a].mean(axis=0) @ want, rel_tol=1e-9)
+
+
 def test_regression_constant_label_gives_nan_r2(spark):
     df = spark.createDataFrame([(float(i), 5.0) for i in range(10)], "x double, y double")
     assert math.isnan(regression.regression_metrics(df).first()["r2"])
