@@ -10,6 +10,7 @@ An itemset is frequent when at least ``ceil(min_support * n)`` baskets hold it.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -163,3 +164,21 @@ def association_rules_by_group(baskets: DataFrame, group_col: str, min_support:
     confidence = F.col("freq") / F.col("n_before")
     return rules.select(group_col, "antecedent", "consequent", confidence.alias("confidence"), (F.col("freq") / F.col("n")).alias("support"),
                         (confidence / (F.col("n_after") / F.col("n"))).alias("lift")).where(F.col("confidence") >= min_confidence)
+
+
+def predict_missing(baskets: DataFrame, key: str, columns: Sequence[str], rules: DataFrame) -> DataFrame:
+    """For each row and column without a value, the one that the best applicable rule gives.
+
+    ``baskets`` has ``key`` and ``items`` written ``column=value``; ``rules`` are those of
+    :func:`association_rules`. A rule applies if the row holds its whole antecedent. The
+    highest confidence wins, then the highest support, then the smaller value.
+    """
+    question = F.substring_index("consequent", "=", 1)
+    rules = rules.select("antecedent", F.element_at("antecedent", 1).alias("item"), question.alias("question"), "confidence", "support",
+                         F.substr("consequent", F.length(question) + 2).alias("value"))
+    answered = F.transform("items", lambda i: F.substring_index(i, "=", 1))
+    open_rows = baskets.select(key, "items", F.array_except(F.array(*map(F.lit, columns)), answered).alias("missing")).where(F.size("missing") > 0)
+    held = open_rows.select("*", F.explode("items").alias("item")).join(rules, "item")
+    held = held.where(F.array_contains("missing", F.col("question")) & (F.size(F.array_except("antecedent", "items")) == 0))
+    best = held.groupBy(key, "question").agg(F.min(F.struct((-F.col("confidence")).alias("c"), (-F.col("support")).alias("s"), "value")).alias("b"))
+    return best.select(key, "question", F.col("b.value").alias("predicted"), (-F.col("b.c")).alias("confidence"), (-F.col("b.s")).alias("support"))

@@ -82,6 +82,6 @@ def ingest_json(spark: SparkSession, path: str, target: str | None = None, key:
     lines = spark.read.schema(lines.schema).parquet(f"{target}/lines")
     lines.where("status = 'corrupt'").select(key, "line_no", F.col("value").alias("raw")).write.parquet(f"{target}/quarantine")
     lines.where("status = 'valid'").select(key, value.alias("value")).write.partitionBy(key).text(f"{target}/valid")
-    records = readers.scan_json(spark, f"{target}/valid", lineSep="\n", **{k: v for k, v in jsonlines.STRICT_JSON.items() if k != "mode"})
+    records = spark.read.options(**jsonlines.STRICT_JSON, lineSep="\n").json(f"{target}/valid")
     records.write.partitionBy(key).parquet(f"{target}/records")
     return spark.read.parquet(f"{target}/records")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablescope.functions import col_of
+from tablescope.operators import jsonlines
 
 # Declared formats the loader knows, each mapped to Spark's source name.
 READERS = {"csv": "csv", "json": "json", "txt": "text", "text": "text", "parquet": "parquet"}
@@ -33,17 +34,34 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return df.withColumns({name: col_of(name).cast(t) for name, t in types.items()}) if types else df
 
 
+def _inferred(strings: DataFrame, options: dict[str, str]) -> StructType:
+    """The schema that unites the JSON texts of a one-column table."""
+    spark = strings.sparkSession
+    encoder = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark.read.options(**options)._jreader.json(getattr(strings._jdf, "as")(encoder)), spark).schema
+
+
 def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
               corrupt_column: str = "_corrupt_record", **options) -> DataFrame:
     """JSON Lines files with one schema that unites all records' fields (nested values kept).
 
-    Lines that are not JSON keep their text in ``corrupt_column`` instead of
-    failing the read.
+    Lines that are not exactly one JSON object keep their text in ``corrupt_column``, which
+    exists only if there are such lines, and have no part in the schema. Blank lines are no rows.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    line_sep = options.pop("lineSep", "\n")
+    options = jsonlines.STRICT_JSON | options
+    lines = spark.read.option("lineSep", line_sep).text(path)
+    lines = lines.withColumns({"_json": jsonlines.trimmed(F.col("value")), "_status": jsonlines.line_status(F.col("value"))}).where("_status != 'blank'")
+    valid = F.col("_status") == "valid"
+    if schema is None:
+        schema = _inferred(lines.where(valid).select("_json"), options)
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    folders = [F.col(c) for c in lines.columns if c not in ("value", "_json", "_status")]
+    corrupt = [] if lines.where(~valid).isEmpty() else [F.when(~valid, F.col("value")).alias(corrupt_column)]
+    record = F.when(valid, F.from_json("_json", schema, options))
+    fields = [F.col("_record").getField(f.name).alias(f.name) for f in schema.fields]
+    return lines.withColumn("_record", record).select(*corrupt, *fields, *folders)
 
 
 def scan_text(spark: SparkSession, path: str | list[str], line_sep: str = "\n", **options) -> DataFrame:
