@@ -12,14 +12,14 @@ never dropped as too late. That state grows with the stream, so a long-running
 session should keep it on disk (the RocksDB state store).
 
 Jobs whose result is a small rollup (stations by day, months) emit the whole
-rollup each batch and the newest batch is the answer. Jobs keyed by an
-entity emit only the rows that changed, and readers take the newest version
-of each key.
+rollup each batch and the newest batch is the answer. The run table is keyed by
+run: each batch emits the runs that changed and puts them in place of their
+stored rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablescope.functions import day_of, mean_of, trunc_month
 from tablescope.operators.runs import END_EVENTS
 from tablescope.sources.landing import ACCEPTED_EXTENSIONS, extension_of
+from tablescope.sources.upserts import upsert
 
 BATCH = "batch_id"
 
@@ -47,9 +48,8 @@ def _batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(df: DataFrame, target: str, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(target)))
+def _start(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
+    writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -61,24 +61,15 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def latest_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of every key among the written batches."""
-    df = spark.read.parquet(target)
-    cols = [c for c in df.columns if c not in (*keys, BATCH)]
-    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_row"))
-    return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
-
-
 def newest_batch(spark: SparkSession, target: str) -> DataFrame:
     """The rows of the newest written batch (for jobs that emit their whole result each batch).
 
-    The newest batch number is read from the partition column alone, then
-    the folder of that batch is the only one scanned (partition pruning), so
-    the cost does not grow with the number of batches a stream has written.
+    The newest batch is found by the names of the folders; no other batch's files are listed or read.
     """
-    df = spark.read.parquet(target)
-    last = df.agg(F.max(BATCH)).first()[0]
-    return df.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{BATCH}=*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders)
+    last = max(int(f.getPath().getName().split("=")[1]) for f in found)
+    return spark.read.parquet(f"{target}/{BATCH}={last}")
 
 
 def all_batches(spark: SparkSession, target: str) -> DataFrame:
@@ -102,7 +93,7 @@ def watch_landing_zone(notifications: DataFrame, target: str, checkpoint: str,
         "file_id", "file_name", ext.alias("extension"), "size_bytes",
         F.coalesce(ext.isin(*ACCEPTED_EXTENSIONS), F.lit(False)).alias("accepted"),
     )
-    return _start(manifest, target, checkpoint, "append", available_now, "watch_landing_zone")
+    return _start(manifest, _batch_writer(target), checkpoint, "append", available_now, "watch_landing_zone")
 
 
 # ---- sensor readings ----------------------------------------------------------------------
@@ -122,7 +113,7 @@ def sensor_stream_daily(readings: DataFrame, target: str, checkpoint: str, avail
         F.count(F.lit(1)).alias("n_readings"),
         mean_of(F.col("temperature"), T.DoubleType()).alias("temperature_avg"),
     )
-    return _start(daily, target, checkpoint, "complete", available_now, "sensor_stream_daily")
+    return _start(daily, _batch_writer(target), checkpoint, "complete", available_now, "sensor_stream_daily")
 
 
 # ---- invoices -----------------------------------------------------------------------------
@@ -140,7 +131,7 @@ def invoice_stream_monthly(lines: DataFrame, target: str, checkpoint: str, avail
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("quantity_total"),
     )
-    return _start(monthly, target, checkpoint, "complete", available_now, "invoice_stream_monthly")
+    return _start(monthly, _batch_writer(target), checkpoint, "complete", available_now, "invoice_stream_monthly")
 
 
 def invoice_incremental_load(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -151,7 +142,7 @@ def invoice_incremental_load(lines: DataFrame, target: str, checkpoint: str, ava
     the checkpoint record the progress a restart resumes from.
     """
     unique = lines.dropDuplicates(["line_id", "loaded_at"])
-    return _start(unique, target, checkpoint, "append", available_now, "invoice_incremental_load")
+    return _start(unique, _batch_writer(target), checkpoint, "append", available_now, "invoice_incremental_load")
 
 
 # ---- run log ------------------------------------------------------------------------------
@@ -165,8 +156,8 @@ def run_log_stream_pairing(events: DataFrame, target: str, checkpoint: str, avai
     """Pair the start and end events of each run into one row as they arrive.
 
     Copies of an event change no maximum. The per-run state keeps runs whose end has not arrived yet, for
-    as long as it takes; each batch emits the runs it changed, and the newest
-    version of each run is its current row (outcome ``open`` until it ends).
+    as long as it takes; each batch emits the runs it changed, which
+    replace their rows in the run table (outcome ``open`` until a run ends). Read it with ``current_rows``.
     """
     runs = events.groupBy("run_id").agg(
         F.max("job").alias("job"),
@@ -178,4 +169,4 @@ def run_log_stream_pairing(events: DataFrame, target: str, checkpoint: str, avai
         F.max(_end(F.col("seconds"))).alias("seconds"),
     ).select("run_id", "job", "file_id", "workers", "started_at", "ended_at",
              F.coalesce(F.col("_end_event"), F.lit("open")).alias("outcome"), "seconds")
-    return _start(runs, target, checkpoint, "update", available_now, "run_log_stream_pairing")
+    return _start(runs, lambda changed, _: upsert(changed, target, "run_id"), checkpoint, "update", available_now, "run_log_stream_pairing")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tablescope.sources.workspace import shared_dir
+from tablescope.sources.upserts import current_rows
 from tablescope.streaming import jobs
 
 RUN_SCHEMA = "run_id bigint, event string, job string, file_id bigint, workers int, seconds double, logged_at timestamp"
@@ -35,8 +36,9 @@ def test_run_pairing_restarts_without_loss(spark):
         jobs.run(jobs.run_log_stream_pairing(feed, target, checkpoint))
     # A restart with nothing new changes nothing.
     jobs.run(jobs.run_log_stream_pairing(jobs.read_feed(spark, f"{source}/*", RUN_SCHEMA), target, checkpoint))
-    runs = {r["run_id"]: r for r in jobs.latest_by_key(spark, target, ["run_id"]).collect()}
-    assert set(runs) == {1, 2, 3, 4}
+    rows = current_rows(spark, target).collect()
+    runs = {r["run_id"]: r for r in rows}
+    assert len(rows) == 4 and set(runs) == {1, 2, 3, 4}
     assert (runs[1]["outcome"], runs[1]["seconds"]) == ("finished", 3.5)
     assert (runs[2]["outcome"], runs[2]["ended_at"], runs[2]["seconds"]) == ("open", None, None)
     assert (runs[3]["outcome"], runs[3]["seconds"]) == ("failed", None)
