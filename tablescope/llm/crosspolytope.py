@@ -137,6 +137,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98) -> DataFrame:
 
     index = hashed.select("node", "kind", F.explode("keys").alias("key"))
     sizes = index.groupBy("kind", "key").agg(F.count("*").alias("n")).where("n > 1").withColumn("sides", F.ceil(F.col("n") / BLOCK).cast("int"))
+    # Written before the join: Spark splits a common bucket only if both sides come straight from a shuffle.
+    sizes = written(sizes, "bucket-sizes")
     index = index.join(sizes, ["kind", "key"]).withColumn("side", F.pmod(F.xxhash64("node", "key"), F.col("sides")).cast("int"))
     index = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
     bucket = F.xxhash64("kind", "key", F.least("side", "other"), F.greatest("side", "other"))
@@ -146,7 +148,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98) -> DataFrame:
 
     groups = components(found.select("node", "linked")).select(F.col("id").alias("node"), F.col("component_id").alias("component"))
     groups = written(groups.join(nodes.select("node", "least_id"), "node"), "vector-groups")
-    groups = groups.join(groups.groupBy("component").agg(F.min("least_id").alias("group_id")), "component").select("node", "group_id")
+    least = written(groups.groupBy("component").agg(F.min("least_id").alias("group_id")), "group-ids")
+    groups = groups.join(least, "component").select("node", "group_id")
     of_node = nodes.select("node", "copies", "least_id").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")
     of_node = of_node.select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group_id", "least_id").alias("component_id"))
     out = rows.select("vec_id", "node").join(of_node, "node", "left")

@@ -168,7 +168,8 @@ class _Groups:
         self.sets, self.size, self.percent = sets, size, percent
         index = written(sets.select("node", "signature").mapInArrow(_index, "node long, key long"), "signature-index")
         shared = index.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1").select("key", "centre")
-        self.buckets = written(index.join(shared, "key"), "signature-buckets")
+        # Groupings are written before a join: Spark splits a common key only if both sides come straight from a shuffle.
+        self.buckets = written(index.join(written(shared, "shared-signatures"), "key"), "signature-buckets")
         used = sets.join(self.buckets.select("node").distinct(), "node", "left_semi").select("node", "first.*")
         self.texts = written(texts.select(*KEY, "text").join(used, KEY).select("node", "text").dropDuplicates(["node"]), "node-texts")
         self.found = None
@@ -186,14 +187,15 @@ class _Groups:
     def split_buckets(self) -> DataFrame:
         """``key, node, component, main`` of the buckets whose nodes are in several components."""
         placed = self.buckets.select("key", "node").join(self.found.withColumnRenamed("id", "node"), "node", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        placed = written(placed.withColumn("component", F.coalesce("component", "node")), "placed-nodes")
         several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("main"))
-        return written(placed.join(several.where("low != high").select("key", "main"), "key"), "split-buckets")
+        several = written(several.where("low != high").select("key", "main"), "buckets-to-split")
+        return written(placed.join(several, "key"), "split-buckets")
 
     def rest(self, around: DataFrame) -> DataFrame:
         """Links of the nodes marked ``out`` to any node around the same ``main`` component."""
         sizes = around.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("n_all"), F.ceil(F.count_if("out") / BLOCK).alias("n_out"))
-        around = written(around.join(sizes, "main"), "rest-nodes")
+        around = written(around.join(written(sizes, "rest-sizes"), "main"), "rest-nodes")
 
         def dealt(nodes: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
             """Each node in its own slice, once for every slice of the other side."""

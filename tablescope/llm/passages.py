@@ -126,7 +126,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     anchors = index.groupBy("anchor").agg(
         F.count("*").alias("n_blocks"), (F.min("content") == F.max("content")).alias("same")
     ).where("n_blocks > 1").select("anchor", "same")
-    shared = written(index.join(anchors, "anchor"), "shared-blocks")
+    # Spark splits a very common anchor or window in a join only if both sides come straight from a shuffle, so groupings are written first.
+    shared = written(index.join(written(anchors, "shared-anchors"), "anchor"), "shared-blocks")
 
     contents = shared.where("not same").groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY, "first", "n")).alias("one"))
@@ -138,7 +139,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     # One window list per different block; a window found in two of them is repeated.
     windows = written(
         texts.join(_per_text(contents.select("one.*")), KEY).mapInArrow(_hash_windows(length), WINDOW_SCHEMA), "boundary-windows")
-    twice = windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select("w1", "w2")
+    twice = written(windows.groupBy("w1", "w2").agg(F.count("*").alias("n")).where("n > 1").select("w1", "w2"), "repeated-windows")
     edges = windows.join(twice, ["w1", "w2"], "left_semi").select(*KEY, "first", F.lit(1).alias("n"))
     return texts.join(_per_text(factors.union(edges)), KEY, "left").mapInArrow(_cut_words(length), CUT_SCHEMA)
 
