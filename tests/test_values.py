@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import jsonlines, profiling, timeseries
+from tablescope.operators import jsonlines, profiling, runs, timeseries
 from tablescope.sources import ingest, readers
 from tablescope.sources.workspace import new_output_dir, shared_dir
 from tablescope.streaming import jobs
@@ -72,3 +72,13 @@ def test_repeated_json_keys_count_once(spark):
     lines = spark.createDataFrame([(1, '{"a":1,"a":2}'), (2, '{"b":{"c":1,"c":2},"d":1}')], "file_id long, raw string")
     got = {(r.file_id, r.field): (r.json_type, r.n_present) for r in jsonlines.top_level_fields(lines).collect()}
     assert got == {(1, "a"): ("bigint", 1), (2, "b"): ("struct", 1), (2, "d"): ("bigint", 1)}
+
+
+def test_scaling_of_any_run_time(spark):
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up runs: a time beyond any decimal type, one of picoseconds and plain decimal fractions.
+    times = [("huge", 1e30), ("huge", 3e30), ("fine", 4e-12), ("fine", 2e-12), ("plain", 0.1), ("plain", 0.2)]
+    log = spark.createDataFrame([(i, "finished", job, i, 1, s, t0) for i, (job, s) in enumerate(times)],
+                                "run_id long, event string, job string, file_id long, workers int, seconds double, logged_at timestamp")
+    got = {r.job: r.mean_seconds for r in runs.scaling_metrics(log, digits=12).collect()}
+    assert got == {"huge": 2e30, "fine": 3e-12, "plain": 0.15}
