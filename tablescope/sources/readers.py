@@ -34,7 +34,7 @@ def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return df.withColumns({name: col_of(name).cast(t) for name, t in types.items()}) if types else df
 
 
-def _inferred(strings: DataFrame, options: dict[str, str]) -> StructType:
+def inferred_schema(strings: DataFrame, options: dict[str, str]) -> StructType:
     """The schema that unites the JSON texts of a one-column table."""
     spark = strings.sparkSession
     encoder = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
@@ -54,7 +54,7 @@ def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | s
     lines = lines.withColumns({"_json": jsonlines.trimmed(F.col("value")), "_status": jsonlines.line_status(F.col("value"))}).where("_status != 'blank'")
     valid = F.col("_status") == "valid"
     if schema is None:
-        schema = _inferred(lines.where(valid).select("_json"), options)
+        schema = inferred_schema(lines.where(valid).select("_json"), options)
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     folders = [F.col(c) for c in lines.columns if c not in ("value", "_json", "_status")]
