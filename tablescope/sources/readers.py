@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablescope.functions import col_of
 from tablescope.operators import jsonlines
+from tablescope.sources.workspace import written
 
 # Declared formats the loader knows, each mapped to Spark's source name.
 READERS = {"csv": "csv", "json": "json", "txt": "text", "text": "text", "parquet": "parquet"}
@@ -47,11 +48,14 @@ def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | s
 
     Lines that are not exactly one JSON object keep their text in ``corrupt_column``, which
     exists only if there are such lines, and have no part in the schema. Blank lines are no rows.
+    The files are read and checked once; their lines are stored under the shared folder, from
+    where the schema and the records are taken.
     """
     line_sep = options.pop("lineSep", "\n")
     options = jsonlines.STRICT_JSON | options
     lines = spark.read.option("lineSep", line_sep).text(path)
     lines = lines.withColumns({"_json": jsonlines.trimmed(F.col("value")), "_status": jsonlines.line_status(F.col("value"))}).where("_status != 'blank'")
+    lines = written(lines.withColumn("value", F.when(F.col("_status") == "corrupt", F.col("value"))), "json-lines")
     valid = F.col("_status") == "valid"
     if schema is None:
         schema = inferred_schema(lines.where(valid).select("_json"), options)
