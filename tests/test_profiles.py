@@ -55,3 +55,12 @@ def test_job_applicability_reasons(spark):
     reasons = {r["job"]: r["reason"] for r in report.job_applicability(two_rows).collect()}
     assert reasons["regression"] is None and reasons["kmeans"] == "too_few_rows"
     assert reasons["fpgrowth"] == "no_categorical_column"
+
+
+def test_group_profiles_count_one_column_at_a_time(spark):
+    rows = spark.range(40).selectExpr("id % 2 as g", "id as a", "cast(id % 4 as string) as b", "if(id < 2, null, 0.5 * (id % 4)) as c")
+    profile = profiling.profile_groups(rows, ["g"])
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()  # no row per cell
+    got = {(r.g, r.column_name): (r.num_rows, r.n_distinct, r.null_pct, r["min"], r["max"]) for r in profile.collect()}
+    assert got == {(0, "a"): (20, 20, 0, 0, 38), (1, "a"): (20, 20, 0, 1, 39), (0, "b"): (20, 2, 0, None, None), (1, "b"): (20, 2, 0, None, None),
+                   (0, "c"): (20, 3, 5, 0, 1), (1, "c"): (20, 3, 5, 0.5, 1.5)}
