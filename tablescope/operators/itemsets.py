@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ITEMSET_COLUMNS = "items array<string>, size int, freq bigint"
+# Up to so many frequent items are named in a filter of the baskets.
+ITEMS_TO_NAME = 10_000
 
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -43,21 +45,37 @@ def support_count(n: int, min_support: float) -> int:
     return max(1, math.ceil(share * n))
 
 
+def _fit(baskets: DataFrame, items_col: str, need: int, n: int, min_confidence: float, num_partitions: int) -> FPGrowthModel:
+    """FP-growth for the sets that at least ``need`` of the ``n`` baskets hold.
+
+    MLlib goes over the baskets several times and would keep them as objects, many times
+    the size of the table. A set is no more frequent than its rarest item, so rare items are dropped
+    first, and what is left is cached in Spark's compact form. Baskets left empty still count.
+    """
+    item = F.explode(items_col).alias("item")
+    frequent = baskets.select(item).groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= need)
+    common = [r["item"] for r in frequent.select("item").limit(ITEMS_TO_NAME + 1).collect()]
+    if len(common) <= ITEMS_TO_NAME:
+        named, missing = [i for i in common if i is not None], None in common
+        baskets = baskets.select(F.filter(items_col, lambda i: F.when(i.isNull(), F.lit(missing)).otherwise(i.isin(named))).alias(items_col))
+    baskets = baskets.persist()
+    try:
+        # Half a basket below the threshold, so that MLlib's ``ceil(minSupport * n)`` in floating point agrees with it.
+        return FPGrowth(itemsCol=items_col, minSupport=(need - 0.5) / n if n else 1.0, minConfidence=min_confidence, numPartitions=num_partitions).fit(baskets)
+    finally:
+        baskets.unpersist()
+
+
 def fit_fpgrowth(baskets: DataFrame, items_col: str = "items", min_support: float = 0.05,
                  min_confidence: float = 0.3, num_partitions: int | None = None,
                  n_baskets: int | None = None) -> FPGrowthModel:
     """Fit FP-growth on a column of baskets (arrays of distinct items).
 
-    MLlib derives its count threshold as ``ceil(minSupport * n)`` in floating
-    point; the support handed to it is set half a basket below the exact
-    threshold so that the two always agree.
+    A set is frequent when exactly ``ceil(min_support * n)`` baskets or more hold it.
     """
     items = baskets.select(items_col)
     n = items.count() if n_baskets is None else n_baskets
-    support = (support_count(n, min_support) - 0.5) / n if n else min_support
-    fp = FPGrowth(itemsCol=items_col, minSupport=support, minConfidence=min_confidence,
-                  numPartitions=_num_partitions(baskets, num_partitions))
-    return fp.fit(items)
+    return _fit(items, items_col, support_count(n, min_support), n, min_confidence, _num_partitions(baskets, num_partitions))
 
 
 def itemsets_of(model: FPGrowthModel) -> DataFrame:
@@ -132,9 +150,7 @@ def frequent_itemsets_by_group(baskets: DataFrame, group_col: str, items_col: st
     parts = []
     for row in classes:
         sub = tagged.where(F.col("_class") == row["_class"]).select("items")
-        fp = FPGrowth(itemsCol="items", minSupport=(row["need"] - 0.5) / row["n"],
-                      numPartitions=_num_partitions(baskets, num_partitions))
-        parts.append(fp.fit(sub).freqItemsets)
+        parts.append(_fit(sub, "items", row["need"], row["n"], 0.8, _num_partitions(baskets, num_partitions)).freqItemsets)
     if not parts:
         return baskets.sparkSession.createDataFrame([], f"{group_col} string, {ITEMSET_COLUMNS}")
     found = reduce(DataFrame.unionByName, parts)

@@ -48,6 +48,16 @@ def test_itemsets_with_null_items_and_repeats(spark):
     assert got[(None,)] == 4
 
 
+def test_rare_items_never_reach_the_miner(spark, monkeypatch):
+    rows = [(["all", None, f"only {i}"],) for i in range(40)] + [(["once"],)]
+    seen, fit = [], itemsets.FPGrowth.fit
+    monkeypatch.setattr(itemsets.FPGrowth, "fit", lambda self, df: seen.append((df.storageLevel.useMemory, df.collect())) or fit(self, df))
+    got = mined(itemsets.frequent_itemsets(spark.createDataFrame(rows, "items array<string>"), min_support=0.5))
+    assert got == {("all",): 40, (None,): 40, ("all", None): 40}
+    (cached, baskets), = seen
+    assert cached and sorted(len(b["items"]) for b in baskets) == [0] + [2] * 40
+
+
 def test_support_threshold_uses_exact_decimal():
     assert itemsets.support_count(60, 0.05) == 3
     assert itemsets.support_count(61, 0.05) == 4
