@@ -54,7 +54,8 @@ def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | s
     line_sep = options.pop("lineSep", "\n")
     options = jsonlines.STRICT_JSON | options
     lines = spark.read.option("lineSep", line_sep).text(path)
-    lines = lines.withColumns({"_json": jsonlines.trimmed(F.col("value")), "_status": jsonlines.line_status(F.col("value"))}).where("_status != 'blank'")
+    # Blank lines go by their text: a filter on the status would parse every line once more.
+    lines = lines.withColumns({"_json": jsonlines.trimmed(F.col("value")), "_status": jsonlines.line_status(F.col("value"))}).where("_json != ''")
     lines = written(lines.withColumn("value", F.when(F.col("_status") == "corrupt", F.col("value"))), "json-lines")
     valid = F.col("_status") == "valid"
     if schema is None:
